@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,13 @@ def read_daily_csv(
         .option("mode", "PERMISSIVE")
         .option("inferSchema", "false")
     )
-    df = reader.csv(paths)
+    try:
+        df = reader.csv(paths)
+    except AnalysisException as err:
+        if getattr(err, "getCondition", lambda: None)() != "PATH_NOT_FOUND":
+            raise
+        # No file of the requested years exists: an empty read, not an error.
+        return spark.createDataFrame([], RAW_OBSERVATION_SCHEMA)
     return df.select(*OBSERVATION_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
 
 
