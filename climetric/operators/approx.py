@@ -13,9 +13,10 @@ from climetric.functions.dates import year_of
 from climetric.schema import CORE_ELEMENTS, TEMPERATURE_ELEMENTS
 
 # Relative standard deviation of the distinct-count sketches.  The targets
-# (2% and 5%) are several standard deviations away, and at the small
-# cardinalities of most groups the sketch counts almost exactly.
-STATION_DAY_RSD = 0.004
+# (2% and 5%) are 3 to 5 standard deviations away, and at the small
+# cardinalities of most groups the sketch counts almost exactly.  A smaller
+# deviation doubles the registers per sketch for little gain.
+STATION_DAY_RSD = 0.0065
 REPORTING_RSD = 0.01
 
 # Rank accuracy of the percentile summaries: error at most 1/accuracy of the rows.

@@ -51,16 +51,11 @@ def shared_output_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once for reuse across the steps of an iterative job.
+    """Compute ``df`` once for reuse across the few steps of an iterative job.
 
-    With a checkpoint folder the result is checkpointed there, which also
-    cuts the lineage; without one it is persisted (memory, then disk), and a
-    lost executor's share is recomputed from the lineage.  Returns the
-    DataFrame to use and its row count.
+    The result is persisted (memory, then disk); a lost executor's share is
+    recomputed from the lineage, which stays a handful of steps long.
+    Returns the DataFrame to use and its row count.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        df = df.checkpoint(eager=True)
-    else:
-        df = df.persist()
+    df = df.persist()
     return df, df.count()
