@@ -42,6 +42,24 @@ def observation_counts(raw: DataFrame, year_a: int = 2010, year_b: int = 2017, f
     return unpivot_counts(totals, names, "metric", "observation_count")
 
 
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each named table, one row per table (``table``, ``row_count``).
+
+    Each count is its own global aggregate over a single column; the one-row
+    results are combined by union.
+    """
+    parts = [
+        df.select(df.columns[0])
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name).alias("table"), "row_count")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def element_counts(df: DataFrame, count_name: str = "observation_count") -> DataFrame:
     return df.groupBy("element").agg(F.count(F.lit(1)).alias(count_name))
 

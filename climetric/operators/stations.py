@@ -126,6 +126,14 @@ def network_memberships(stations: DataFrame) -> DataFrame:
     )
 
 
+def stations_in_network(stations: DataFrame, network: str) -> DataFrame:
+    """Members of one network (GSN, HCN or CRN), by exact flag match."""
+    columns = {name: column for name, column in NETWORK_FLAG_COLUMNS}
+    if network not in columns:
+        raise ValueError(f"unknown network {network!r}")
+    return stations.filter(F.col(columns[network]) == F.lit(network))
+
+
 def network_count(stations: DataFrame | None = None):
     """Number of networks a station row belongs to; NULL flags count as not belonging."""
     return sum(

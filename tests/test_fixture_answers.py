@@ -130,3 +130,16 @@ def test_export_refuses_existing_path(spark, folder, scratch):
     exports.china_snow_export(spark, folder, out_dir=scratch)
     with pytest.raises(Exception):
         exports.china_snow_export(spark, folder, out_dir=scratch)
+
+
+def test_single_network_and_row_counts(spark, folder):
+    from climetric.operators.observations import table_row_counts
+    from climetric.operators.stations import stations_in_network
+    from climetric.plans.archive import Archive
+
+    a = Archive(spark, folder)
+    assert {r[0] for r in stations_in_network(a.stations, "GSN").select("station_id").collect()} == {
+        "NZ000000001", "US000000001"
+    }
+    counts = {r[0]: r[1] for r in table_row_counts({"stations": a.stations, "inventory": a.inventory}).collect()}
+    assert counts == {"stations": 9, "inventory": 15}
