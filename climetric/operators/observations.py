@@ -351,3 +351,24 @@ def with_year(typed: DataFrame) -> DataFrame:
 
 def with_file_year(raw: DataFrame) -> DataFrame:
     return raw.withColumn("file_year", file_year("source_file"))
+
+
+def country_year_snow_days(typed: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Station-days with snow on the ground (SNWD above 0) per country code and year.
+
+    Days are made distinct per station first, rolled up to (station, year)
+    counts, and only those join the dimension; unknown stations form a NULL
+    country.
+    """
+    days = (
+        typed.filter((F.col("element") == "SNWD") & (F.col("value") > 0) & F.col("obs_date").isNotNull())
+        .select("station_id", "obs_date")
+        .distinct()
+    )
+    per_station = days.groupBy("station_id", year_of("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("_days")
+    )
+    located = join_dimension(per_station, _station_keys(enriched, "country_code"), "station_id", "left")
+    return located.groupBy("country_code", "year").agg(
+        F.sum("_days").cast("bigint").alias("snow_days")
+    )

@@ -277,3 +277,45 @@ def inventory_daily_consistency(typed: DataFrame, inventory: DataFrame) -> DataF
         F.col("obs_last_year").cast("int"),
         status.alias("status"),
     )
+
+
+def station_element_year_gaps(typed: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Years inside a station-element's inventory span that have no dated observation of it.
+
+    Spans are expanded one row per year (years are four-character fields, so
+    a span is bounded) and anti-joined with the distinct observed
+    (station, element, year) triples, which are reduced map-side first.
+    """
+    spans = (
+        inventory.filter(F.col("station_id").isNotNull() & F.col("element").isNotNull())
+        .groupBy("station_id", "element")
+        .agg(F.min("first_year").alias("_lo"), F.max("last_year").alias("_hi"))
+        .filter(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+        .select("station_id", "element", F.explode(F.sequence("_lo", "_hi")).alias("year"))
+    )
+    seen = (
+        typed.filter(F.col("obs_date").isNotNull())
+        .select("station_id", "element", year_of("obs_date").alias("year"))
+        .distinct()
+    )
+    return spans.join(seen, ["station_id", "element", "year"], "left_anti").select(
+        "station_id", "element", F.col("year").cast("int")
+    )
+
+
+def element_value_profile(typed_with_source: DataFrame) -> DataFrame:
+    """Per element and delivery year: rows, values, sentinel count and the range of real values.
+
+    A change of range or sentinel share between deliveries points at a unit
+    or encoding change.  One hash aggregation over the whole archive.
+    """
+    real = F.when(F.col("value") != F.lit(MISSING_VALUE), F.col("value"))
+    return typed_with_source.groupBy(
+        "element", file_year("source_file").alias("file_year")
+    ).agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        F.count("value").alias("value_count"),
+        F.count_if(F.col("value") == F.lit(MISSING_VALUE)).alias("sentinel_count"),
+        F.min(real).alias("min_value"),
+        F.max(real).alias("max_value"),
+    )

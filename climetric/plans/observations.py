@@ -141,3 +141,17 @@ def approx_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_reporting_stations(Archive(spark, folder).typed)
+
+
+def station_element_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    a = Archive(spark, folder)
+    return qa.station_element_year_gaps(a.typed, a.inventory)
+
+
+def element_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.element_value_profile(Archive(spark, folder).typed_with_source)
+
+
+def country_year_snow_days(spark: SparkSession, folder: str) -> DataFrame:
+    a = Archive(spark, folder)
+    return ob.country_year_snow_days(a.typed, a.enriched)
