@@ -85,7 +85,7 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
         rainfall,
         [F.col("mean_value").desc_nulls_last(), F.col("country_code").asc_nulls_first(), F.col("year").asc_nulls_first()],
     )
-    convert_to_parquet_by_year(typed, f"{out}/observations_by_year")
+    convert_to_parquet_by_year(a.typed_with_source, f"{out}/observations_by_year")
     saved.append(("observations_by_year", f"{out}/observations_by_year"))
 
     report = None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetric.operators import inventory as inv
 from climetric.operators import stations as st
+from climetric.schema import OBSERVATION_COLUMNS
 from climetric.sources.daily import type_observations
 from climetric.sources.fixed_width import read_countries, read_inventory, read_states, read_stations
 from climetric.sources.tables import load_table
@@ -15,11 +16,19 @@ from climetric.sources.tables import load_table
 
 class Archive:
     """The archive's tables, parsed on first use.  Nothing is cached in memory:
-    each property is a lazy plan, so each job reads only the columns it needs."""
+    each property is a lazy plan, so each job reads only the columns it needs.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``typed_table`` names a converted observation table (Parquet partitioned
+    by year, as written by ``plans.exports.convert_to_parquet_by_year``).  When
+    given, typed observations come from it: Parquet splits by row group, so a
+    scan is spread over many tasks, while a gzip daily file is read by one task
+    whole, and filters on ``year`` prune whole partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, typed_table: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.typed_table = typed_table
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.folder, name)
@@ -31,10 +40,14 @@ class Archive:
 
     @cached_property
     def typed(self) -> DataFrame:
+        if self.typed_table:
+            return self.spark.read.parquet(self.typed_table).select(*OBSERVATION_COLUMNS)
         return type_observations(self.raw)
 
     @cached_property
     def typed_with_source(self) -> DataFrame:
+        if self.typed_table:
+            return self.spark.read.parquet(self.typed_table).select(*OBSERVATION_COLUMNS, "source_file")
         return type_observations(self.raw, keep_source=True)
 
     @cached_property

@@ -115,3 +115,23 @@ def test_listing_from_file_system(spark, scratch):
     assert sizes == {"daily": (2, 80), "stations": (1, 344), None: (3, 424)}
     splits = {r["path"].rsplit("/", 1)[-1]: (r["blocks"], r["splits"]) for r in archive_splits(listing).collect()}
     assert splits == {"2010.csv.gz": (1, 1), "2011.csv.gz": (1, 1), "stations": (6, 6)}
+
+
+def test_jobs_run_on_converted_table(spark, scratch):
+    from climetric.operators import observations as ob
+    from climetric.operators import quality as qa
+    from climetric.plans.archive import Archive
+    from tests.fixture_archive import write_fixture_archive
+
+    folder = write_fixture_archive(spark, f"{scratch}/archive")
+    raw_based = Archive(spark, folder)
+    convert_to_parquet_by_year(raw_based.typed_with_source, f"{scratch}/converted")
+    converted = Archive(spark, folder, typed_table=f"{scratch}/converted")
+    for build in (
+        lambda a: ob.mean_by_country_year(a.typed, a.enriched),
+        lambda a: qa.latest_per_key(a.typed_with_source),
+        lambda a: qa.station_day_elements(a.typed),
+    ):
+        assert sorted(map(tuple, build(raw_based).collect()), key=repr) == sorted(
+            map(tuple, build(converted).collect()), key=repr
+        )

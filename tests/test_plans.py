@@ -41,3 +41,35 @@ def test_element_filter_reaches_scan(spark, data_dir):
     df = observations.core_observations(spark, f"{data_dir}/sf0.001")
     plan = plan_of(df)
     assert "PushedFilters: [In(element" in plan or "PushedFilters: [IsNotNull(element), In(element" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        observations.country_year_element_stats,
+        observations.network_element_counts,
+        observations.orphan_observations,
+        observations.daily_station_check,
+        observations.unpaired_network_stations,
+        observations.stations_reporting_per_year,
+        exports.years_covered,
+    ],
+)
+def test_observations_never_shuffled_for_a_dimension(spark, data_dir, job):
+    plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        observations.tmin_tmax_pairing_report,
+        observations.conflicting_observation_report,
+        observations.deduplicate_observations,
+        observations.country_year_element_stats,
+    ],
+)
+def test_aggregates_reduce_before_the_shuffle(spark, data_dir, job):
+    plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
+    assert "partial_" in plan or "HashAggregate(keys=" in plan
