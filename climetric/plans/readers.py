@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetric.operators.stations import unpivot_counts
 from climetric.plans.archive import Archive
 from climetric.sources import archive as listing_ops
 from climetric.sources.daily import daily_file, daily_files, type_observations
@@ -103,5 +102,4 @@ __all__ = [
     "archive_manifest",
     "archive_size",
     "archive_splits",
-    "unpivot_counts",
 ]
