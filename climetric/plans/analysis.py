@@ -99,6 +99,7 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry: archive folder, then an optional output folder."""
     from climetric.session import build_session
 
     spark = build_session("climetric-full-analysis")

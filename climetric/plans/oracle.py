@@ -19,6 +19,7 @@ def _text(name: str) -> str:
 
 
 def oracle_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     files = resources.files(SQL_PACKAGE).iterdir()
     return sorted(
         f.name[: -len(".sql")]
@@ -28,8 +29,10 @@ def oracle_names() -> list[str]:
 
 
 def oracle_query(name: str) -> str:
+    """The reference SQL of one job, parsed views first."""
     return _text(VIEWS_FILE).rstrip() + "\n" + _text(f"{name}.sql")
 
 
 def oracle_queries() -> dict[str, str]:
+    """Reference SQL of every job that has one."""
     return {name: oracle_query(name) for name in oracle_names()}

@@ -26,18 +26,22 @@ def read_daily_range(spark: SparkSession, folder: str, first: int = 2010, last:
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station line parsed by the station layout; repeated lines stay repeated."""
     return Archive(spark, folder).parsed_stations
 
 
 def read_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country line parsed into code and name."""
     return Archive(spark, folder).countries
 
 
 def read_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state line parsed into code and name."""
     return Archive(spark, folder).states
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inventory line parsed into station, coordinates, element and years."""
     return Archive(spark, folder).inventory
 
 
@@ -79,14 +83,17 @@ def load_sources_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, first and last year, and bytes of the archive's daily data files."""
     return listing_ops.archive_manifest(Archive(spark, folder).listing)
 
 
 def archive_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per dataset of the archive, plus a total row."""
     return listing_ops.archive_size(Archive(spark, folder).listing)
 
 
 def archive_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage blocks and possible input splits per non-empty archive file."""
     return listing_ops.archive_splits(Archive(spark, folder).listing)
 
 

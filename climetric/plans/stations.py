@@ -20,6 +20,7 @@ def enriched_stations_build(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def with_country_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Country code and name of every station; unknown codes give a NULL name."""
     a = Archive(spark, folder)
     return st.with_country_name(a.stations, a.countries).select(
         "station_id", "country_code", "country_name"
@@ -27,40 +28,49 @@ def with_country_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_state_name(spark: SparkSession, folder: str) -> DataFrame:
+    """State code and name of every station; NULL when it has no known state."""
     a = Archive(spark, folder)
     return st.with_state_name(a.stations, a.states).select("station_id", "state_code", "state_name")
 
 
 def station_element_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inventory station: element set, core/other/all counts and active years."""
     return Archive(spark, folder).summary
 
 
 def core_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rows of the five core elements."""
     return inv.core_inventory(Archive(spark, folder).inventory)
 
 
 def core_inventory_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rows per core element."""
     return inv.core_inventory_counts(Archive(spark, folder).inventory)
 
 
 def stations_with_all_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose inventory holds all five core elements."""
     return inv.stations_with_all_core(Archive(spark, folder).summary)
 
 
 def single_element_stations(spark: SparkSession, folder: str, element: str = "PRCP") -> DataFrame:
+    """Stations that collect one element only (PRCP by default)."""
     return inv.single_element_stations(Archive(spark, folder).inventory, element)
 
 
 def stations_without_wmo(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations without a WMO id."""
     return st.stations_without_wmo(Archive(spark, folder).stations)
 
 
 def inventory_station_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest distance between a station's inventory coordinates and its station-file point."""
     a = Archive(spark, folder)
     return inv.inventory_station_drift(a.stations, a.inventory)
 
 
 def station_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Station totals: all, active in 2017, per network, several networks, southern, US territories, no WMO id."""
     return st.station_census(Archive(spark, folder).enriched)
 
 
@@ -81,31 +91,38 @@ def state_station_counts_export(spark: SparkSession, folder: str, out_dir: str |
 
 
 def stations_active_in(spark: SparkSession, folder: str, year: int = 2017, strict_start: bool = False) -> DataFrame:
+    """Stations whose inventory span covers a year (start year inclusive unless strict)."""
     return st.stations_active_in(Archive(spark, folder).enriched, year, strict_start)
 
 
 def stations_in_network(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per station and network (GSN, HCN, CRN) it belongs to."""
     return st.network_memberships(Archive(spark, folder).stations)
 
 
 def stations_in_multiple_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations in more than one network, with the count."""
     return st.stations_in_multiple_networks(Archive(spark, folder).stations)
 
 
 def southern_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations strictly south of the equator."""
     return st.southern_stations(Archive(spark, folder).stations)
 
 
 def countries_matching(spark: SparkSession, folder: str, text: str = "United States") -> DataFrame:
+    """Countries whose name contains a text, with station counts and their total."""
     a = Archive(spark, folder)
     return st.countries_matching(st.country_station_counts(a.stations, a.countries), text)
 
 
 def stations_in_country(spark: SparkSession, folder: str, country: str = "NZ") -> DataFrame:
+    """One country's stations with their coordinates."""
     return st.stations_in_country(Archive(spark, folder).stations, country)
 
 
 def inventory_active_stations_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Active stations for every year between the earliest and latest active year."""
     return inv.inventory_active_stations_by_year(Archive(spark, folder).enriched)
 
 
@@ -120,14 +137,17 @@ def nz_station_distance_export(
 
 
 def closest_station_pairs(spark: SparkSession, folder: str, country: str = "NZ", k: int = 10) -> DataFrame:
+    """The k closest pairs of one country's stations."""
     pairs = geo.country_station_pairs(Archive(spark, folder).stations, country)
     return geo.closest_station_pairs(pairs, k)
 
 
 def nearest_station_within_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station's nearest other station in its country."""
     return geo.nearest_station_within_country(Archive(spark, folder).stations)
 
 
 def closest_pair_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest pair of stations of every country."""
     nearest = geo.nearest_station_within_country(Archive(spark, folder).stations)
     return geo.closest_pair_per_country(nearest)
