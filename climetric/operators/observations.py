@@ -372,3 +372,51 @@ def country_year_snow_days(typed: DataFrame, enriched: DataFrame) -> DataFrame:
     return located.groupBy("country_code", "year").agg(
         F.sum("_days").cast("bigint").alias("snow_days")
     )
+
+
+def network_coverage_by_year(typed: DataFrame, stations: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
+    """Per network, year and core element: member stations that reported it.
+
+    Observations are reduced to distinct (station, year, element) first;
+    only those join the memberships (at most three rows per station).
+    """
+    reported = (
+        core_observations(typed, elements)
+        .filter(F.col("obs_date").isNotNull())
+        .select("station_id", year_of("obs_date").alias("year"), "element")
+        .distinct()
+    )
+    members = network_memberships(stations)
+    return (
+        join_dimension(reported, members, "station_id", "inner")
+        .groupBy("network", "year", "element")
+        .agg(F.count(F.lit(1)).alias("reporting_stations"))
+    )
+
+
+def station_year_anomalies(typed: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
+    """Per station, year and core element: the year's mean against the station's long-run mean.
+
+    Both means come from one (station, year, element) reduction: the
+    long-run mean sums those partial sums again per (station, element), so
+    no raw row is read twice; the join is between two station-scale tables.
+    """
+    yearly = (
+        core_observations(typed, elements)
+        .filter(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        .groupBy("station_id", year_of("obs_date").alias("year"), "element")
+        .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"))
+    )
+    overall = yearly.groupBy("station_id", "element").agg(
+        exact_mean("_sum", "_n").alias("station_mean")
+    )
+    year_mean = (F.col("_sum").cast("double") / F.col("_n").cast("double"))
+    return yearly.join(overall, ["station_id", "element"], "inner").select(
+        "station_id",
+        "year",
+        "element",
+        F.col("_n").cast("bigint").alias("value_count"),
+        year_mean.alias("mean_value"),
+        "station_mean",
+        (year_mean - F.col("station_mean")).alias("anomaly"),
+    )

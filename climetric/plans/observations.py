@@ -188,3 +188,14 @@ def country_year_snow_days(spark: SparkSession, folder: str) -> DataFrame:
     """Station-days with snow on the ground per country and year."""
     a = Archive(spark, folder)
     return ob.country_year_snow_days(a.typed, a.enriched)
+
+
+def network_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per network, year and core element: how many member stations reported it."""
+    a = Archive(spark, folder)
+    return ob.network_coverage_by_year(a.typed, a.stations)
+
+
+def station_year_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, year and core element: the year's mean against the station's long-run mean."""
+    return ob.station_year_anomalies(Archive(spark, folder).typed)
