@@ -319,3 +319,16 @@ def element_value_profile(typed_with_source: DataFrame) -> DataFrame:
         F.min(real).alias("min_value"),
         F.max(real).alias("max_value"),
     )
+
+
+def delivery_timeliness(typed_with_source: DataFrame) -> DataFrame:
+    """Per daily file: rows, rows dated before the file's year (late deliveries),
+    rows dated after it, and rows without a valid date.  One aggregation."""
+    fy = file_year("source_file")
+    oy = year_of("obs_date")
+    return typed_with_source.groupBy("source_file", fy.alias("file_year")).agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        F.count_if(oy < fy).alias("late_rows"),
+        F.count_if(oy > fy).alias("early_rows"),
+        F.count_if(F.col("obs_date").isNull()).alias("undated_rows"),
+    )

@@ -199,3 +199,8 @@ def network_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def station_year_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, year and core element: the year's mean against the station's long-run mean."""
     return ob.station_year_anomalies(Archive(spark, folder).typed)
+
+
+def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily file: rows, late rows (dated in an earlier year), early rows and undated rows."""
+    return qa.delivery_timeliness(Archive(spark, folder).typed_with_source)
