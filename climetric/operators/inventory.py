@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climetric.functions.geo import haversine_km
@@ -92,26 +92,39 @@ def inventory_station_drift(stations: DataFrame, inventory: DataFrame) -> DataFr
 def inventory_active_stations_by_year(enriched: DataFrame) -> DataFrame:
     """Active stations for every year between the earliest first and latest last active year.
 
-    Each station contributes its span as one row per year (bounded: years are
-    four-character fields), counted per year; years with no active station
-    come from the full range and count 0.
+    Each station adds +1 at its first year and -1 after its last (two rows
+    per station, whatever its span); the running sum of those changes over
+    the years gives the active count.  Years come from four-character
+    fields, so the year axis that the running sum orders is at most about
+    eleven thousand rows, however many stations there are.
     """
-    spans = enriched.select("first_active_year", "last_active_year")
-    active = (
-        spans.filter(
-            F.col("first_active_year").isNotNull()
-            & F.col("last_active_year").isNotNull()
-            & (F.col("first_active_year") <= F.col("last_active_year"))
+    spans = enriched.select(
+        F.col("first_active_year").alias("_lo"), F.col("last_active_year").alias("_hi")
+    )
+    valid = spans.filter(
+        F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))
+    )
+    changes = (
+        valid.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("_lo").alias("year"), F.lit(1).alias("delta")),
+                    F.struct((F.col("_hi") + 1).alias("year"), F.lit(-1).alias("delta")),
+                )
+            ).alias("_c")
         )
-        .select(F.explode(F.sequence("first_active_year", "last_active_year")).alias("year"))
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("active_stations"))
+        .groupBy(F.col("_c.year").alias("year"))
+        .agg(F.sum("_c.delta").alias("delta"))
+    )
+    bounds = spans.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).filter(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))
     )
-    bounds = spans.agg(
-        F.min("first_active_year").alias("lo"), F.max("last_active_year").alias("hi")
-    ).filter(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
     years = bounds.select(F.explode(F.sequence("lo", "hi")).alias("year"))
-    return years.join(active, "year", "left").select(
-        F.col("year").cast("int"),
-        F.coalesce("active_stations", F.lit(0)).cast("bigint").alias("active_stations"),
+    running = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        years.join(changes, "year", "left")
+        .select(
+            F.col("year").cast("int").alias("year"),
+            F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("active_stations"),
+        )
     )
