@@ -8,7 +8,7 @@ spread over its days, and repeats collapse in the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climetric.functions.dates import file_year, parse_daily_date, year_of
@@ -332,3 +332,28 @@ def delivery_timeliness(typed_with_source: DataFrame) -> DataFrame:
         F.count_if(oy > fy).alias("early_rows"),
         F.count_if(F.col("obs_date").isNull()).alias("undated_rows"),
     )
+
+
+def delivery_revisions(typed_with_source: DataFrame) -> DataFrame:
+    """Per file year: keys it delivers, keys an earlier file already delivered, and how many changed.
+
+    Rows are first reduced to one per (key, file year), the file's smallest
+    version; a key then has at most one row per daily file, so the per-key
+    window that compares each file with the previous one holds a bounded
+    number of rows even for a key repeated millions of times.
+    """
+    fy = file_year("source_file")
+    per_file = (
+        typed_with_source.filter(F.col("obs_date").isNotNull() & fy.isNotNull())
+        .groupBy(*KEY_COLUMNS, fy.alias("file_year"))
+        .agg(F.min(F.struct(*VERSION_COLUMNS)).alias("_v"))
+    )
+    by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("file_year")
+    compared = per_file.select(
+        "file_year", "_v", F.lag("_v").over(by_key).alias("_prev")
+    )
+    return compared.groupBy("file_year").agg(
+        F.count(F.lit(1)).alias("delivered_keys"),
+        F.count_if(F.col("_prev").isNotNull()).alias("redelivered_keys"),
+        F.count_if(F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_v"))).alias("changed_keys"),
+    )

@@ -204,3 +204,8 @@ def station_year_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily file: rows, late rows (dated in an earlier year), early rows and undated rows."""
     return qa.delivery_timeliness(Archive(spark, folder).typed_with_source)
+
+
+def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file year: keys delivered, keys already delivered by an earlier file, and how many changed."""
+    return qa.delivery_revisions(Archive(spark, folder).typed_with_source)
