@@ -18,7 +18,7 @@ def join_dimension(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only when it is small.
 
@@ -26,7 +26,8 @@ def join_dimension(
     table).  Under the bound the fact table is not shuffled at all; over it
     Spark plans a shuffle join and adaptive execution splits skewed keys.
     """
-    if dim.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if dim.count() <= limit:
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
 
