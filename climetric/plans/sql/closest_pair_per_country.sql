@@ -4,8 +4,8 @@ cand AS (
   SELECT a.station_id, a.country_code, b.station_id AS other_id,
          2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS distance_km
   FROM (SELECT a.station_id, a.country_code, b.station_id AS bid,
-               pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) AS h
+               pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2) AS h
         FROM pts a JOIN pts b ON a.country_code = b.country_code AND a.station_id <> b.station_id) a
   JOIN pts b ON a.bid = b.station_id
 )

@@ -4,8 +4,8 @@ pairs AS (
          b.station_id AS id2, b.latitude AS latitude2, b.longitude AS longitude2,
          round(2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)), 3) AS distance_km
   FROM (SELECT a.*, b.station_id AS bid,
-               pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) AS h
+               pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2) AS h
         FROM nz a JOIN nz b ON a.station_id < b.station_id) a
   JOIN nz b ON a.bid = b.station_id
 )
