@@ -1,9 +1,11 @@
 """The whole analysis as one submitted job: load, enrich, analyse, save every output.
 
 Run it with ``spark-submit -m climetric.plans.analysis <archive folder> <output folder>``
-or call ``full_analysis_run``.  The station dimension is built once, saved and
-read back, so every later join uses the saved copy (whose file size Spark
-knows) instead of recomputing it.
+or call ``full_analysis_run``.  The observations are converted first to
+Parquet partitioned by year and every observation analysis reads that copy:
+it splits across many tasks (a gzip daily file is read whole by one task),
+reads only the columns each analysis needs, and cuts the lineage.  The
+station dimension is likewise built once, saved and read back.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
     (the rows read back from what was written).
     """
     out = out_dir or shared_output_root(spark)
-    a = Archive(spark, folder)
     saved: list[tuple[str, str]] = []
 
+    converted = f"{out}/observations_by_year"
+    convert_to_parquet_by_year(Archive(spark, folder).typed_with_source, converted)
+    saved.append(("observations_by_year", converted))
+    a = Archive(spark, folder, typed_table=converted)
+    rows = spark.read.parquet(converted)
+
     def save(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
         write_parquet(df, path)
@@ -66,12 +73,12 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
 
     # Observations.
     typed = a.typed
-    save("daily_volume", ob.observation_counts(a.raw))
+    save("daily_volume", ob.observation_counts(rows))
     save("core_element_volume", ob.core_element_volume(typed))
     save("daily_station_check", qa.daily_station_check(typed, stations))
     days = qa.station_day_elements(typed)
     save("tmin_tmax_pairing", qa.tmin_tmax_pairing_report(days, stations))
-    save("quality_flag_histogram", ob.quality_flag_histogram(a.raw))
+    save("quality_flag_histogram", ob.quality_flag_histogram(rows))
 
     nz = save("nz_temperatures", ob.country_extract(typed, enriched, "NZ", TEMPERATURE_ELEMENTS))
     export("nz_temperatures_csv", ob.series_for_export(nz), SERIES_ORDER)
@@ -85,8 +92,6 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
         rainfall,
         [F.col("mean_value").desc_nulls_last(), F.col("country_code").asc_nulls_first(), F.col("year").asc_nulls_first()],
     )
-    convert_to_parquet_by_year(a.typed_with_source, f"{out}/observations_by_year")
-    saved.append(("observations_by_year", f"{out}/observations_by_year"))
 
     report = None
     for name, path in saved:

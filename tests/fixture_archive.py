@@ -5,6 +5,8 @@ All stations, names and readings are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import SparkSession
 
 from climetric.schema import RAW_OBSERVATION_SCHEMA
@@ -105,4 +107,11 @@ def write_fixture_archive(spark: SparkSession, folder: str) -> str:
     lines("state_lines", STATE_LINES)
     lines("inventory_lines", INVENTORY_LINES)
     spark.createDataFrame(daily_rows(), RAW_OBSERVATION_SCHEMA).write.parquet(f"{folder}/observations.parquet")
+    listing = [
+        (f"/archive/daily/{year}.csv.gz", size, datetime.datetime(2024, 1, 1), 134217728, 3)
+        for year, size in ((2010, 210), (2015, 140), (2017, 170), (2018, 0))
+    ] + [("/archive/stations", 765, datetime.datetime(2024, 1, 1), 134217728, 3)]
+    spark.createDataFrame(
+        listing, "path string, length_bytes bigint, modified_at timestamp, block_size bigint, replication int"
+    ).write.parquet(f"{folder}/archive_files.parquet")
     return folder

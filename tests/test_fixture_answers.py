@@ -143,3 +143,24 @@ def test_single_network_and_row_counts(spark, folder):
     }
     counts = {r[0]: r[1] for r in table_row_counts({"stations": a.stations, "inventory": a.inventory}).collect()}
     assert counts == {"stations": 9, "inventory": 15}
+
+
+def test_full_run_outputs(spark, folder, scratch):
+    from climetric.plans.analysis import full_analysis_run
+
+    report = {r["output"]: r["row_count"] for r in full_analysis_run(spark, folder, scratch).collect()}
+    assert report["observations_by_year"] == 15
+    assert report["enriched_stations"] == 9
+    assert report["nz_temperatures"] == report["nz_temperatures_csv"] == 5
+    assert report["nz_station_distances"] == 6
+    volume = {r["metric"]: r["observation_count"] for r in spark.read.parquet(f"{scratch}/daily_volume").collect()}
+    assert volume["rows_all"] == 15 and volume["rows_2010"] == 6
+    flags = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/quality_flag_histogram").collect()}
+    assert flags == {None: 13, "G": 1, "I": 1}
+
+
+def test_listing_answers(spark, folder):
+    manifest = readers.archive_manifest(spark, folder).first()
+    assert (manifest["file_count"], manifest["first_year"], manifest["last_year"], manifest["total_bytes"]) == (3, 2010, 2017, 520)
+    sizes = {r["dataset"]: (r["file_count"], r["total_bytes"]) for r in readers.archive_size(spark, folder).collect()}
+    assert sizes == {"daily": (4, 520), "stations": (1, 765), None: (5, 1285)}
