@@ -50,6 +50,31 @@ def station_element_summary(inventory: DataFrame, elements=CORE_ELEMENTS) -> Dat
     )
 
 
+def station_active_period(inventory: DataFrame) -> DataFrame:
+    """Earliest first year and latest last year per station."""
+    return station_element_summary(inventory).select("station_id", "first_active_year", "last_active_year")
+
+
+def station_element_count(inventory: DataFrame) -> DataFrame:
+    """Number of distinct elements per station (a repeated line counts once)."""
+    return station_element_summary(inventory).select("station_id", "element_count")
+
+
+def station_core_count(inventory: DataFrame) -> DataFrame:
+    """Number of distinct core elements per station; 0 when it has none."""
+    return station_element_summary(inventory).select("station_id", "core_element_count")
+
+
+def station_other_count(inventory: DataFrame) -> DataFrame:
+    """Number of distinct non-core elements per station."""
+    return station_element_summary(inventory).select("station_id", "other_element_count")
+
+
+def station_element_set(inventory: DataFrame) -> DataFrame:
+    """Sorted set of elements per station."""
+    return station_element_summary(inventory).select("station_id", "element_set")
+
+
 def stations_with_all_core(summary: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
     return summary.filter(F.col("core_element_count") == len(elements)).select("station_id")
 

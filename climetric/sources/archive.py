@@ -96,3 +96,26 @@ def archive_splits(listing: DataFrame) -> DataFrame:
         .otherwise(blocks)
         .alias("splits"),
     )
+
+
+def measured_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Input splits and lines per file, as Spark actually reads the files under ``root``.
+
+    Each line carries the start of the split it was read from; counting
+    distinct starts per file gives the read parallelism: one for a gzip file
+    however large, several for a large plain file.  Reading every line makes
+    this a full pass over the files.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("length_bytes"),
+            F.col("_metadata.file_block_start").alias("_split"),
+        )
+    )
+    return lines.groupBy("path", "length_bytes").agg(
+        F.count_distinct("_split").alias("splits"),
+        F.count(F.lit(1)).alias("lines"),
+    )

@@ -135,3 +135,39 @@ def test_jobs_run_on_converted_table(spark, scratch):
         assert sorted(map(tuple, build(raw_based).collect()), key=repr) == sorted(
             map(tuple, build(converted).collect()), key=repr
         )
+
+
+def test_measured_splits(spark, scratch):
+    from climetric.sources.archive import measured_splits
+
+    root = f"{scratch}/files"
+    os.makedirs(root)
+    line = "US000000001,20100101,TMAX,1,,,S,\n"
+    with gzip.open(f"{root}/2010.csv.gz", "wt") as f:
+        f.write(line * 20000)
+    with open(f"{root}/plain.csv", "w") as f:
+        f.write(line * 20000)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = {r["path"].rsplit("/", 1)[-1]: (r["splits"], r["lines"]) for r in measured_splits(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got["2010.csv.gz"] == (1, 20000)
+    assert got["plain.csv"][1] == 20000 and got["plain.csv"][0] > 1
+
+
+def test_named_inventory_summaries(spark):
+    from climetric.operators import inventory as inv
+    from climetric.sources.fixed_width import read_inventory
+    from tests.fixture_archive import INVENTORY_LINES
+
+    lines = spark.createDataFrame([(v,) for v in INVENTORY_LINES], "line_text string")
+    parsed = read_inventory(lines)
+    counts = {r[0]: r[1] for r in inv.station_element_count(parsed).collect()}
+    assert counts["NZ000000002"] == 1 and counts["US000000001"] == 6
+    assert {r[0]: r[1] for r in inv.station_core_count(parsed).collect()}["NZ000000004"] == 0
+    assert {r[0]: r[1] for r in inv.station_other_count(parsed).collect()}["US000000001"] == 1
+    period = {r[0]: (r[1], r[2]) for r in inv.station_active_period(parsed).collect()}
+    assert period["US000000001"] == (1940, 2017)
+    assert {r[0]: r[1] for r in inv.station_element_set(parsed).collect()}["CH000000001"] == ["SNOW", "SNWD"]
