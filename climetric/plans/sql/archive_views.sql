@@ -8,9 +8,9 @@ WITH typed AS (
   FROM observations
 ), parsed_stations AS (
   SELECT nullif(trim(substring(line_text, 1, 11), ' '), '') AS station_id,
-         TRY_CAST(nullif(trim(substring(line_text, 13, 8), ' '), '') AS DOUBLE) AS latitude,
-         TRY_CAST(nullif(trim(substring(line_text, 22, 9), ' '), '') AS DOUBLE) AS longitude,
-         TRY_CAST(nullif(trim(substring(line_text, 32, 6), ' '), '') AS DOUBLE) AS elevation,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 13, 8), ' '), ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(nullif(trim(substring(line_text, 13, 8), ' '), '') AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 22, 9), ' '), ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(nullif(trim(substring(line_text, 22, 9), ' '), '') AS DOUBLE) END AS longitude,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 32, 6), ' '), ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(nullif(trim(substring(line_text, 32, 6), ' '), '') AS DOUBLE) END AS elevation,
          nullif(trim(substring(line_text, 39, 2), ' '), '') AS state_code,
          nullif(trim(substring(line_text, 42, 30), ' '), '') AS station_name,
          nullif(trim(substring(line_text, 73, 3), ' '), '') AS gsn_flag,
@@ -34,11 +34,11 @@ WITH typed AS (
   FROM state_lines
 ), inventory AS (
   SELECT nullif(trim(substring(line_text, 1, 11), ' '), '') AS station_id,
-         TRY_CAST(nullif(trim(substring(line_text, 13, 8), ' '), '') AS DOUBLE) AS latitude,
-         TRY_CAST(nullif(trim(substring(line_text, 22, 9), ' '), '') AS DOUBLE) AS longitude,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 13, 8), ' '), ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(nullif(trim(substring(line_text, 13, 8), ' '), '') AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 22, 9), ' '), ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(nullif(trim(substring(line_text, 22, 9), ' '), '') AS DOUBLE) END AS longitude,
          nullif(trim(substring(line_text, 32, 4), ' '), '') AS element,
-         TRY_CAST(nullif(trim(substring(line_text, 37, 4), ' '), '') AS INTEGER) AS first_year,
-         TRY_CAST(nullif(trim(substring(line_text, 42, 4), ' '), '') AS INTEGER) AS last_year
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 37, 4), ' '), ''), '[+-]?[0-9]+') THEN TRY_CAST(nullif(trim(substring(line_text, 37, 4), ' '), '') AS INTEGER) END AS first_year,
+         CASE WHEN regexp_full_match(nullif(trim(substring(line_text, 42, 4), ' '), ''), '[+-]?[0-9]+') THEN TRY_CAST(nullif(trim(substring(line_text, 42, 4), ' '), '') AS INTEGER) END AS last_year
   FROM inventory_lines
 ), element_summary AS (
   SELECT station_id,

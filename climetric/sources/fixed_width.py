@@ -1,15 +1,17 @@
 """Fixed-width text files: stations, countries, states and inventory.
 
 Each line is sliced by a declared layout in a single ``select``: substring by
-1-based character position, strip spaces, map blank to NULL and ``try_cast``
-to the field's type, so a malformed number is NULL instead of a failed job.
+1-based character position, strip spaces (tabs are kept), map blank to NULL,
+and for number fields require a plain decimal before ``try_cast``, so a
+malformed number (including one next to a tab) is NULL instead of a failed
+job or a silently trimmed value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from climetric.functions.text import fixed_width_field
 from climetric.schema import (
@@ -22,6 +24,11 @@ from climetric.schema import (
 
 LINE = "line_text"
 
+# What a number field may hold once its spaces are stripped: a plain decimal
+# (optional sign, digits, optional point) or, for integer fields, digits only.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file, in column ``line_text``."""
@@ -32,8 +39,10 @@ def layout_columns(layout: Layout, line: str = LINE) -> list:
     cols = []
     for f in layout.fields:
         text = fixed_width_field(F.col(line), f.start, f.length)
-        if not isinstance(f.dtype, StringType):
-            text = text.try_cast(f.dtype)
+        if isinstance(f.dtype, (IntegerType, LongType)):
+            text = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(f.dtype))
+        elif not isinstance(f.dtype, StringType):
+            text = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(f.dtype))
         cols.append(text.alias(f.name))
     return cols
 
