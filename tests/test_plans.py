@@ -32,9 +32,12 @@ def test_dimension_is_broadcast_and_scan_pruned(spark, data_dir):
     plan = plan_of(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
-    scan = [line for line in plan.splitlines() if "observations.parquet" in line or "FileScan parquet" in line]
-    text = " ".join(scan)
-    assert "source_file" not in text.split("ReadSchema")[-1] if "ReadSchema" in text else True
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "observations.parquet" in line]
+    assert scans
+    for line in scans:
+        columns = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+        assert set(c.split("#")[0] for c in columns.split(",")) == {"station_id", "obs_date", "element", "value"}
+        assert "EqualTo(element,PRCP)" in line
 
 
 def test_element_filter_reaches_scan(spark, data_dir):
