@@ -76,3 +76,14 @@ def test_hot_key_holding_a_third_of_rows(spark):
     hot_rows = [r for r in rows if r[0] == "HOT00000000"]
     assert report["row_count"] == len(hot_rows)
     assert report["version_count"] == len({r[3:8] for r in hot_rows})
+
+
+def test_deduplicate_whole_rows_and_by_key(spark):
+    from climetric.operators.observations import deduplicate
+
+    df = typed(spark, ROWS).drop("source_file")
+    assert deduplicate(df).count() == len(ROWS) - 1  # one verbatim repeat
+    keyed = {r["obs_date"]: r for r in deduplicate(df.filter("obs_date IS NOT NULL"), ["station_id", "obs_date", "element"]).collect()}
+    assert len(keyed) == 2
+    # The survivor is the smallest remaining row: NULL value first.
+    assert min(keyed.items())[1]["value"] is None
