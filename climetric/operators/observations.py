@@ -132,9 +132,15 @@ def country_extract(
     filtered dimension joined without shuffling the observations.
     Unknown stations are excluded even when their id names the country.
     """
-    obs = core_observations(typed, elements).filter(
-        F.substring("station_id", 1, 2) == F.lit(country)
-    )
+    # For a two-character code the prefix test equals the country-code test,
+    # and as ``startswith`` it reaches the Parquet scan, where row groups whose
+    # station-id range lies outside the country are skipped.
+    in_country = (
+        F.col("station_id").startswith(country)
+        if len(country) == 2
+        else F.substring("station_id", 1, 2) == F.lit(country)
+    )
+    obs = core_observations(typed, elements).filter(in_country)
     return join_dimension(obs, country_stations(enriched, country), "station_id", "inner")
 
 

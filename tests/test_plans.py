@@ -76,3 +76,9 @@ def test_observations_never_shuffled_for_a_dimension(spark, data_dir, job):
 def test_aggregates_reduce_before_the_shuffle(spark, data_dir, job):
     plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
     assert "partial_" in plan or "HashAggregate(keys=" in plan
+
+
+def test_country_prefix_reaches_scan(spark, data_dir):
+    df = exports.date_coverage(spark, f"{data_dir}/sf0.001")
+    plan = plan_of(df)
+    assert "StringStartsWith(station_id,NZ)" in plan
