@@ -43,19 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_output_root(spark: SparkSession) -> str:
     """A fresh folder for a job's outputs, under a location the whole cluster sees.
 
-    The checkpoint folder is preferred; otherwise the session's warehouse
-    folder.  Each call returns a new subfolder, so reruns never collide.
+    That is the session's checkpoint folder.  Only a session that runs in one
+    process (``local[...]``) may do without: it uses its warehouse folder.  On
+    a cluster that folder can lie on one machine, so a missing setting is an
+    error there.  Each call returns a new subfolder, so reruns never collide.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share, or name an output folder")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/climetric-out/{uuid.uuid4().hex}"
-
-
-def materialize(df):
-    """Compute ``df`` once for reuse across the few steps of an iterative job.
-
-    The result is persisted (memory, then disk); a lost executor's share is
-    recomputed from the lineage, which stays a handful of steps long.
-    Returns the DataFrame to use and its row count.
-    """
-    df = df.persist()
-    return df, df.count()
