@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,7 +42,7 @@ MERGE_ANCHORS = 40_000
 # The windows of a gram with more anchors than this go straight to the digests, past the merge.
 MAX_GRAM_ANCHORS = 200_000
 # Suffixes of one gram that wait in memory for their open windows.
-MAX_WAITING = 20_000
+MAX_WAITING = 60_000
 # Grams of the texts to search, at 8 bytes each, that may be sent to every task.
 MAX_BROADCAST_GRAMS = 4_000_000
 
@@ -170,19 +170,18 @@ class Settler:
     """Settles the windows of suffixes that arrive in sorted order, each with its neighbours.
 
     An item is a suffix, the reversed bytes before it, and its anchor.  The
-    suffixes of one gram wait together: if any has an open window, all that
-    differ show the digests of their windows in the open range.
+    suffixes of one gram wait together.  Sorting the bytes before them tells
+    how far back each agrees with any other, which closes most windows that
+    the neighbours left open.  If some stay open, all that may equal them show
+    their digests.
     """
 
     def __init__(self, length: int):
         self.length = length
         self.found: list[tuple[int, int, int]] = []
         self.shown: list[pd.DataFrame] = []
-        self.start_gram()
-
-    def start_gram(self) -> None:
         self.waiting: list[tuple] = []
-        self.open_low, self.open_high = self.length, -1
+        self.flooded = False
 
     def settle(self, item: tuple, before_it: tuple[tuple, int] | None, after_it: tuple[tuple, int] | None) -> None:
         """Neighbours come with the length of the prefix that they share with the item."""
@@ -201,25 +200,33 @@ class Settler:
         for first, last in sorted(settled):
             if first <= reach + 1:
                 reach = max(reach, last)
-        if reach < most:
-            self.open_low, self.open_high = min(self.open_low, reach + 1), max(self.open_high, most)
         # An item whose windows all equal those of the one before is shown by that one.
         if before_it is None or not (self.length - before_it[1] <= low and common_prefix(item[1], before_it[0][1]) >= most):
-            self.waiting.append((item, low, most))
+            self.waiting.append((item, low, most, reach + 1))
             if len(self.waiting) >= MAX_WAITING:
-                self.open_low, self.open_high = 0, self.length
+                self.flooded = True
                 self.show()
 
     def show(self) -> None:
-        for (after, before, (number, at, _, _)), low, high in self.waiting:
-            low, high = max(low, self.open_low), min(high, self.open_high)
+        """Digest the windows that may equal an open one; all of them once a gram has flooded the memory."""
+        entries = self.waiting
+        self.waiting = []
+        if not self.flooded:
+            if all(first > most for _, _, most, first in entries):
+                return
+            entries.sort(key=lambda entry: entry[0][1])
+            shared = [common_prefix(a[0][1], b[0][1]) for a, b in pairwise(entries)]
+            reaches = map(max, [0, *shared], [*shared, 0])
+            entries = [(item, low, min(most, back), first) for (item, low, most, first), back in zip(entries, reaches, strict=True)]
+        open_low = 0 if self.flooded else min((first for _, _, most, first in entries if first <= most), default=self.length)
+        for (after, before, (number, at, _, _)), low, high, _ in entries:
+            low = max(low, open_low)
             if low <= high:
                 self.shown.append(window_starts(number, at, low, high, before[::-1], after, self.length))
-        self.waiting = []
 
     def end_gram(self) -> None:
         self.show()
-        self.start_gram()
+        self.flooded = False
 
     def results(self) -> Iterator[pd.DataFrame]:
         if self.found:
