@@ -30,7 +30,7 @@ def parse_daily_date(text: Column | str) -> Column:
     month = F.substring(text, 5, 2).try_cast("int")
     day = F.substring(text, 7, 2).try_cast("int")
     valid = (
-        text.rlike("^[0-9]{8}$")
+        text.rlike(r"^[0-9]{8}\z")
         & month.between(1, 12)
         & (day >= 1)
         & (day <= days_in_month(year, month))
@@ -47,5 +47,5 @@ def year_of(date: Column | str) -> Column:
 def file_year(source_file: Column | str) -> Column:
     """Year written in a daily file name ``<year>.csv.gz``; NULL for other names."""
     source_file = F.col(source_file) if isinstance(source_file, str) else source_file
-    digits = F.regexp_extract(source_file, r"^([0-9]+)\.csv\.gz$", 1)
+    digits = F.regexp_extract(source_file, r"^([0-9]+)\.csv\.gz\z", 1)
     return F.when(digits != "", digits.try_cast("int"))

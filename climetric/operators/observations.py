@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from climetric.functions.dates import year_of
 from climetric.operators.joins import join_dimension
 from climetric.operators.stations import network_memberships, unpivot_counts
-from climetric.schema import CORE_ELEMENTS, OBSERVATION_COLUMNS, SNOW_ELEMENTS, TEMPERATURE_ELEMENTS
+from climetric.schema import CORE_ELEMENTS, MISSING_VALUE, OBSERVATION_COLUMNS, SNOW_ELEMENTS, TEMPERATURE_ELEMENTS
 from climetric.sources.daily import daily_file_name
 
 
@@ -398,10 +398,11 @@ def station_year_anomalies(typed: DataFrame, elements=CORE_ELEMENTS) -> DataFram
     Both means come from one (station, year, element) reduction: the
     long-run mean sums those partial sums again per (station, element), so
     no raw row is read twice; the join is between two station-scale tables.
+    The missing-value sentinel is no reading and takes no part.
     """
     yearly = (
         core_observations(typed, elements)
-        .filter(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        .filter(F.col("obs_date").isNotNull() & (F.col("value") != MISSING_VALUE))
         .groupBy("station_id", year_of("obs_date").alias("year"), "element")
         .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"))
     )

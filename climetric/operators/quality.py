@@ -135,7 +135,7 @@ QUARANTINE_REASONS = ("bad_date", "bad_element", "null_value", "missing_value",
 
 def quarantine_reason(known_col: str = "_known"):
     """The first failing check of a raw row, NULL when the row passes."""
-    good_element = F.coalesce(F.col("element").rlike("^[A-Z0-9]{4}$"), F.lit(False))
+    good_element = F.coalesce(F.col("element").rlike(r"^[A-Z0-9]{4}\z"), F.lit(False))
     return (
         F.when(parse_daily_date("obs_date").isNull(), F.lit("bad_date"))
         .when(~good_element, F.lit("bad_element"))
@@ -166,10 +166,6 @@ def passing(validated: DataFrame) -> DataFrame:
     )
 
 
-def reason_counts(validated: DataFrame) -> DataFrame:
-    return quarantined(validated).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
-
-
 # ---------------------------------------------------------------- revisions
 
 VERSION_COLUMNS = ("value", "measurement_flag", "quality_flag", "source_flag", "observation_time")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetric.operators import geo
+from climetric.operators import inventory as inv
 from climetric.operators import observations as ob
 from climetric.operators import quality as qa
 from climetric.operators import stations as st
@@ -24,16 +25,20 @@ from climetric.plans.exports import SERIES_ORDER, convert_to_parquet_by_year
 from climetric.schema import SNOW_ELEMENTS, TEMPERATURE_ELEMENTS
 from climetric.session import shared_output_root
 from climetric.sources import archive as listing_ops
-from climetric.sources.sinks import reconcile_export, write_parquet, write_single_csv
+from climetric.sources.sinks import reconcile_export, refuse_existing, write_parquet, write_single_csv
+
+CSV_EXPORTS = ("nz_temperatures_csv", "china_snow_csv", "country_year_rainfall_csv")
 
 
 def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run every analysis and save its output under ``out_dir``.
 
     Returns one row per saved output: ``output``, ``path`` and ``row_count``
-    (the rows read back from what was written).
+    (the rows read back from what was written).  A folder that already holds
+    the CSV exports of a run is refused before anything is written.
     """
     out = out_dir or shared_output_root(spark)
+    refuse_existing(spark, *(f"{out}/{name}" for name in CSV_EXPORTS))
     saved: list[tuple[str, str]] = []
 
     converted = f"{out}/observations_by_year"
@@ -59,11 +64,15 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
     # Archive listing and sources.
     save("archive_manifest", listing_ops.archive_manifest(a.listing))
     save("archive_size", listing_ops.archive_size(a.listing))
+    save("archive_splits", listing_ops.archive_splits(a.listing))
 
     # Station dimension, saved once and reused.
     enriched = save("enriched_stations", a.enriched)
     stations = enriched.select(*st.STATION_COLUMNS)
     save("station_census", st.station_census(enriched))
+    save("core_inventory_counts", inv.core_inventory_counts(a.inventory))
+    save("stations_with_all_core", inv.stations_with_all_core(a.summary))
+    save("precipitation_only_stations", inv.single_element_stations(a.inventory))
     counts = save("country_station_counts", st.country_station_counts(stations, a.countries))
     save("state_station_counts", st.state_station_counts(stations, a.states))
     save("us_territories", st.countries_matching(counts))
@@ -83,8 +92,13 @@ def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = No
     nz = save("nz_temperatures", ob.country_extract(typed, enriched, "NZ", TEMPERATURE_ELEMENTS))
     export("nz_temperatures_csv", ob.series_for_export(nz), SERIES_ORDER)
     save("nz_date_coverage", ob.date_coverage(nz))
-    ch = ob.country_extract(typed, enriched, "CH", SNOW_ELEMENTS)
-    export("china_snow_csv", ob.series_for_export(ch), SERIES_ORDER)
+    save("nz_years_covered", ob.years_covered(ob.series_for_export(nz), "NZ"))
+    ch = save("china_snow", ob.country_extract(typed, enriched, "CH", SNOW_ELEMENTS))
+    snow = ob.series_for_export(ch)
+    export("china_snow_csv", snow, SERIES_ORDER)
+    save("china_snow_element_counts", ob.element_counts(snow))
+    save("china_snow_date_coverage", ob.date_coverage(ch))
+    save("china_snow_years_covered", ob.years_covered(snow, "CH"))
 
     rainfall = save("country_year_rainfall", ob.mean_by_country_year(typed, enriched))
     export(

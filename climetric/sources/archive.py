@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Path of a daily data file: .../daily/<four-digit year>.csv.gz
-DAILY_FILE_PATTERN = r"/daily/([0-9]{4})\.csv\.gz$"
+DAILY_FILE_PATTERN = r"/daily/([0-9]{4})\.csv\.gz\z"
 
 
 def list_archive(
@@ -62,23 +62,16 @@ def archive_size(listing: DataFrame) -> DataFrame:
     """Files and bytes per dataset, plus a NULL-dataset row over all listed files.
 
     A file's dataset is ``daily`` when its directory is named ``daily``,
-    otherwise its own name.  The total row comes from ``rollup``, so both
-    levels are computed in one aggregation.
+    otherwise its own name.  The total row is there for an empty listing too.
     """
     parts = F.split(F.col("path"), "/")
     parent = F.element_at(parts, -2)
     name = F.element_at(parts, -1)
     dataset = F.when(parent == "daily", F.lit("daily")).otherwise(name)
-    rolled = (
-        listing.select(dataset.alias("dataset"), "length_bytes")
-        .rollup("dataset")
-        .agg(
-            F.count(F.lit(1)).alias("file_count"),
-            F.sum("length_bytes").cast("bigint").alias("total_bytes"),
-        )
-    )
-    # A dataset is only NULL on the total row: every listed path has a last part.
-    return rolled
+    totals = (F.count(F.lit(1)).alias("file_count"), F.coalesce(F.sum("length_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"))
+    files = listing.select(dataset.alias("dataset"), "length_bytes")
+    everything = files.agg(*totals).select(F.lit(None).cast("string").alias("dataset"), "file_count", "total_bytes")
+    return files.groupBy("dataset").agg(*totals).unionByName(everything)
 
 
 def archive_splits(listing: DataFrame) -> DataFrame:

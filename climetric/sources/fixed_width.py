@@ -26,8 +26,8 @@ LINE = "line_text"
 
 # What a number field may hold once its spaces are stripped: a plain decimal
 # (optional sign, digits, optional point) or, for integer fields, digits only.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,10 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# CSV options that leave spaces and tabs around text values as they are.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in any file system that Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise an error if an export is already there, before a job writes anything."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists; choose another output folder")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Save a table as Parquet, replacing earlier output at ``path``.
 
@@ -35,7 +58,7 @@ def write_single_csv(
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode(mode).option("header", "false").csv(path)
+    out.write.mode(mode).options(header="false", **KEEP_SPACES).csv(path)
 
 
 def csv_line_count(spark: SparkSession, path: str) -> DataFrame:

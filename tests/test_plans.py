@@ -75,7 +75,10 @@ def test_observations_never_shuffled_for_a_dimension(spark, data_dir, job):
 )
 def test_aggregates_reduce_before_the_shuffle(spark, data_dir, job):
     plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
-    assert "partial_" in plan or "HashAggregate(keys=" in plan
+    lines = plan.splitlines()
+    for scan in (i for i, line in enumerate(lines) if "observations.parquet" in line):
+        exchange = max(i for i in range(scan) if "Exchange" in lines[i])
+        assert any("Aggregate" in line for line in lines[exchange + 1 : scan])
 
 
 def test_country_prefix_reaches_scan(spark, data_dir):
