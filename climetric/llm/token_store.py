@@ -15,6 +15,8 @@ import io
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -23,51 +25,71 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 MANIFEST = "shard string, position long, n_docs long, n_ids long, lowest long, highest long"
 DOCUMENTS = "shard string, doc_id long, first_id long, n_tokens long, ids_crc32 long"
-# Pieces whose ids a task remembers.
+# Pieces whose ids a process remembers.
 MAX_PIECES = 1_000_000
 # Texts whose ids are written at once.
 BATCH_TEXTS = 256
 
 
+# Latin letters end before this character; all of them are composed already.
+LATIN_END = "\u0250"
+# The one Latin letter whose lower case is two characters.
+LONG_WHEN_LOWERED = "\u0130"
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer that drops white space, remembering pieces it has seen.
 
     White space always separates tokens there, so a text's ids are those of
-    its pieces in a row.  Plain ASCII words, which pass normalisation and
-    splitting unchanged but for case, go straight to the tokenizer's model.
+    its pieces in a row.  Words of Latin letters, which pass normalisation and
+    splitting unchanged but for case, go straight to the tokenizer's model, in
+    the characters that stand for their bytes there.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.seen: dict[str, list[int]] = {"": []}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.seen: dict[str, bytes] = {"": b""}
+        stands_for = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.in_model = {ord(c): stands_for.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x80, ord(LATIN_END))) if c.isalpha()}
+
+    def stored(self, ids: list[int]) -> bytes:
+        """Token ids as the payload holds them."""
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> bytes:
         ids = self.seen.get(piece)
         if ids is None:
-            word = piece.rstrip(".,")
-            if word.isascii() and word.isalpha():
-                if len(word) < len(piece):
-                    ids = self.piece(word) + self.piece(piece[len(word) :])
-                elif piece.islower():
-                    ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+            word = piece.rstrip(".,;:!?")
+            if word.isalpha() and max(word) < LATIN_END and LONG_WHEN_LOWERED not in word:
+                lowered = word.lower()
+                if lowered != piece:
+                    ids = self.piece(lowered) + self.piece(piece[len(word) :])
                 else:
-                    ids = self.piece(piece.lower())
+                    ids = self.stored([token.id for token in self.tokenizer.model.tokenize(piece.translate(self.in_model))])
             else:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+                ids = self.stored(self.tokenizer.encode(piece, add_special_tokens=False).ids)
             if len(self.seen) >= MAX_PIECES:
-                self.seen = {"": []}
+                self.seen = {"": b""}
             self.seen[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in text.replace("\n", " ").split(" "):
-            ids += self.piece(piece)
-        return ids
+    def encode(self, text: str) -> bytes:
+        pieces = text.replace("\n", " ").split(" ")
+        parts = list(map(self.seen.get, pieces))
+        if None in parts:
+            parts = [self.piece(piece) if ids is None else ids for piece, ids in zip(pieces, parts, strict=True)]
+        return b"".join(parts)
+
+
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_path: str) -> Encoder:
+    """The encoder of this process, so that the tasks it runs share what it has seen."""
+    return Encoder(tokenizer_path)
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -177,9 +199,9 @@ def write_tokens(
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = fs.FileSystem.from_uri(folder)
-        encoder, task = Encoder(tokenizer_path), TaskContext.get()
+        encoder, task = encoder_for(tokenizer_path), TaskContext.get()
         name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}"
-        width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        end = encoder.stored([end_id])
         keys, known, lengths, out = [], [], [], None
         for batch in batches:
             if out is None:
@@ -189,14 +211,14 @@ def write_tokens(
             known.append(present)
             keys.append(batch["id"].fillna(0).to_numpy(np.int64))
             for start in range(0, len(batch), BATCH_TEXTS):
-                rows = [encoder.encode(text) + [end_id] for text in batch["text"][start : start + BATCH_TEXTS]]
-                lengths.append(np.fromiter(map(len, rows), np.int64, len(rows)))
-                out.write(np.concatenate([np.array(row, f"<u{width}") for row in rows]).tobytes())
+                rows = [encoder.encode(text) + end for text in batch["text"][start : start + BATCH_TEXTS]]
+                lengths.append(np.fromiter(map(len, rows), np.int64, len(rows)) // encoder.width)
+                out.write(b"".join(rows))
         if out is None:
             return
         out.close()
         keys, known, lengths = map(np.concatenate, (keys, known, lengths))
-        np.savez(parts := io.BytesIO(), **index_of(keys, known, lengths, width))
+        np.savez(parts := io.BytesIO(), **index_of(keys, known, lengths, encoder.width))
         with files.open_output_stream(f"{path}/{name}.npz") as index:
             index.write(parts.getvalue())
         ids = keys[known] if known.any() else [None]
