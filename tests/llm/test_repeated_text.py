@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from climetric.llm import repeated_text
@@ -54,7 +56,7 @@ def made_up_texts() -> list[str | None]:
     return [*texts, texts[0], texts[0], f"{loop} x {loop}", "be " * 300, "be " * 200 + "end", "", None, "short", words(3000)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_GRAM_ANCHORS": 5}, {"MAX_WAITING": 3, "MAX_BROADCAST_GRAMS": 0}])
+@pytest.mark.parametrize("limits", [{}, {"MAX_GRAM_ANCHORS": 5}, {"MAX_BROADCAST_GRAMS": 0}])
 def test_removed_bytes_equal_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(repeated_text, name, value)
@@ -64,15 +66,29 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, limits):
         data = (text or "").encode()
         uses.update(data[i : i + LENGTH] for i in range(len(data) - LENGTH + 1))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, digest string")
-    if "MAX_WAITING" in limits:
-        # Workers import the module anew, so the bound is tested on the merge itself.
-        docs = docs.coalesce(1)
     rows = repeated_text.repeated_passages(docs, length=LENGTH).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == expected(texts[row.doc_id], uses)
 
 
+def repeated_windows(texts: list[str]) -> set[tuple[int, int]]:
+    """Window starts that one merge of all texts finds repeated."""
+    grams = [np.unique(repeated_text.anchors(text.encode(), LENGTH)[0]) for text in texts]
+    batch = pd.DataFrame({"text": texts, "number": range(len(texts)), "grams": grams})
+    runs = pd.concat(list(repeated_text.runs_of(1, LENGTH)(iter([batch]))))
+    starts = pd.concat(list(repeated_text.merge_buckets(LENGTH)(iter([runs]))))
+    again = starts.duplicated(["digest_a", "digest_b"], keep=False) | ~starts["open"].astype(bool)
+    return {(row.number, start) for row in starts[again].itertuples() for start in range(row.low, row.high + 1)}
+
+
+def test_a_gram_that_floods_the_memory_gives_the_same_windows(monkeypatch):
+    texts = list(dict.fromkeys(text for text in made_up_texts() if text))
+    whole = repeated_windows(texts)
+    monkeypatch.setattr(repeated_text, "MAX_WAITING", 3)
+    assert whole and repeated_windows(texts) == whole
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.repeated_passages(docs).count() == 0
