@@ -75,3 +75,12 @@ WITH typed AS (
   SELECT station_id, obs_date, bool_or(element = 'TMIN') AS has_tmin, bool_or(element = 'TMAX') AS has_tmax
   FROM typed WHERE element IN ('TMIN', 'TMAX') GROUP BY station_id, obs_date
 )
+, good_readings AS (
+  SELECT station_id, obs_date, element, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id, obs_date, element
+          ORDER BY TRY_CAST(regexp_extract(source_file, '^([0-9]+)\.csv\.gz$', 1) AS BIGINT) DESC NULLS LAST,
+                   value ASC NULLS FIRST, measurement_flag ASC NULLS FIRST, quality_flag ASC NULLS FIRST,
+                   source_flag ASC NULLS FIRST, observation_time ASC NULLS FIRST) AS rn
+        FROM typed WHERE obs_date IS NOT NULL AND element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN')) v
+  WHERE rn = 1 AND quality_flag IS NULL AND value <> -9999
+)
