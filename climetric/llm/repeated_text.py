@@ -12,12 +12,15 @@ place, and an anchor whose gram occurs once has no equal window.
 3. Neighbours in the merged order share the longest prefix there is.  With the
    bytes before both anchors, they settle nearly every window.
 4. What they leave open, where a passage begins after different text, is
-   settled by digests of the whole windows, which Spark groups.
+   settled by digests of the whole windows.  All windows of a gram meet in one
+   task, which compares them there; only those of grams too frequent for its
+   memory are written out for Spark to group.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby, pairwise
@@ -25,7 +28,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -172,8 +175,9 @@ class Settler:
     An item is a suffix, the reversed bytes before it, and its anchor.  The
     suffixes of one gram wait together.  Sorting the bytes before them tells
     how far back each agrees with any other, which closes most windows that
-    the neighbours left open.  If some stay open, all that may equal them show
-    their digests.
+    the neighbours left open.  If some stay open, they are compared by digest
+    with all that may equal them.  The windows of a gram that overflows the
+    memory are shown instead: their digests go to the caller.
     """
 
     def __init__(self, length: int):
@@ -195,9 +199,9 @@ class Settler:
             first, last = max(least, self.length - same), min(most, common_prefix(item[1], other[1]))
             if first <= last:
                 settled.append((first, last))
-                self.found.append((number, at - last, at - first))
         reach = low - 1
-        for first, last in sorted(settled):
+        for first, last in sorted(set(settled)):
+            self.found.append((number, at - last, at - first))
             if first <= reach + 1:
                 reach = max(reach, last)
         # An item whose windows all equal those of the one before is shown by that one.
@@ -208,24 +212,59 @@ class Settler:
                 self.show()
 
     def show(self) -> None:
-        """Digest the windows that may equal an open one; all of them once a gram has flooded the memory."""
+        """Digest all windows that wait, for the caller to compare."""
+        for (after, before, (number, at, _, _)), low, high, _ in self.waiting:
+            self.shown.append(window_starts(number, at, low, high, before[::-1], after, self.length))
+        self.waiting = []
+
+    def compare(self) -> None:
+        """Settle the open windows of a whole gram among all that wait.
+
+        Equal windows start equally far before their anchors, so one distance
+        is compared at a time.
+        """
         entries = self.waiting
         self.waiting = []
-        if not self.flooded:
-            if all(first > most for _, _, most, first in entries):
-                return
-            entries.sort(key=lambda entry: entry[0][1])
-            shared = [common_prefix(a[0][1], b[0][1]) for a, b in pairwise(entries)]
-            reaches = map(max, [0, *shared], [*shared, 0])
-            entries = [(item, low, min(most, back), first) for (item, low, most, first), back in zip(entries, reaches, strict=True)]
-        open_low = 0 if self.flooded else min((first for _, _, most, first in entries if first <= most), default=self.length)
-        for (after, before, (number, at, _, _)), low, high, _ in entries:
-            low = max(low, open_low)
-            if low <= high:
-                self.shown.append(window_starts(number, at, low, high, before[::-1], after, self.length))
+        if all(first > most for _, _, most, first in entries):
+            return
+        entries.sort(key=lambda entry: entry[0][1])
+        shared = [common_prefix(a[0][1], b[0][1]) for a, b in pairwise(entries)]
+        reaches = map(max, [0, *shared], [*shared, 0])
+        entries = [(item, low, min(most, back), first) for (item, low, most, first), back in zip(entries, reaches, strict=True)]
+        still_open = [(first, most) for _, _, most, first in entries if first <= most]
+        if not still_open:
+            return
+        whole = [(before[::-1] + after, len(before)) for (after, before, _), *_ in entries]
+        runs: dict[int, list[int]] = {}
+        for back in range(min(first for first, _ in still_open), max(most for _, most in still_open) + 1):
+            digests = {
+                i: xxhash.xxh3_128_digest(whole[i][0][whole[i][1] - back : whole[i][1] - back + self.length])
+                for i, (_, low, high, _) in enumerate(entries)
+                if low <= back <= high
+            }
+            uses = Counter(digests.values())
+            for i, digest in digests.items():
+                if uses[digest] == 1 or back < entries[i][3]:
+                    continue
+                if i in runs and runs[i][1] == back - 1:
+                    runs[i][1] = back
+                else:
+                    self.close(entries[i], runs.get(i))
+                    runs[i] = [back, back]
+        for i, run in runs.items():
+            self.close(entries[i], run)
+
+    def close(self, entry: tuple, run: list[int] | None) -> None:
+        """Record windows found again, from the least to the greatest distance before the anchor."""
+        if run:
+            number, at, _, _ = entry[0][2]
+            self.found.append((number, at - run[1], at - run[0]))
 
     def end_gram(self) -> None:
-        self.show()
+        if self.flooded:
+            self.show()
+        else:
+            self.compare()
         self.flooded = False
 
     def results(self) -> Iterator[pd.DataFrame]:
@@ -322,7 +361,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     texts = saved(texts.withColumn("number", F.monotonically_increasing_id()))
     starts = repeated_starts(rows, texts, length)
 
-    ranges = starts.groupBy("number").agg(F.collect_list(F.struct("low", "high")).alias("starts"))
+    ranges = starts.groupBy("number").agg(joined_ranges(F.collect_set(F.struct("low", "high"))).alias("starts"))
     single = texts.where("copies = 1").select("number", "digest", "first_id").join(ranges, "number")
     cut = pandas_udf(cut_texts(length), CUT)
     cuts = searched_texts(rows, saved(single), "starts").select("digest", cut("text", "starts").alias("cut"))
@@ -347,6 +386,23 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     )
 
 
+def joined_ranges(ranges: Column) -> Column:
+    """An array of ``low`` to ``high`` in order, with those that touch made one."""
+    none = F.array().cast("array<struct<low:bigint,high:bigint>>")
+    start = F.struct(none.alias("done"), F.lit(None).cast("struct<low:bigint,high:bigint>").alias("last"))
+
+    def step(state: Column, following: Column) -> Column:
+        last = state["last"]
+        touches = following["low"] <= last["high"] + 1
+        grown = F.struct(last["low"].alias("low"), F.greatest(last["high"], following["high"]).alias("high"))
+        return F.struct(
+            F.when(touches | last.isNull(), state["done"]).otherwise(F.concat(state["done"], F.array(last))).alias("done"),
+            F.when(touches, grown).otherwise(following).alias("last"),
+        )
+
+    return F.aggregate(F.array_sort(ranges), start, step, lambda state: F.concat(state["done"], F.array(state["last"])))
+
+
 def searched_texts(rows: DataFrame, wanted: DataFrame, listed: str) -> DataFrame:
     """The texts of ``wanted`` with its columns, one row for each.
 
