@@ -10,7 +10,6 @@ rest are compared word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -146,7 +145,3 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_col: str =
     found = benchmark_hits(searched.withColumn(text, F.col(text_col)), benchmark, text_col=text, **columns)
     clean = found.where("hits.n_hit = 0").drop("hits", text)
     return clean if name == "hits" else clean.withColumnRenamed(name, "hits")
-
-
-def ids_digest(ids: list[str]) -> str:
-    return hashlib.sha256(",".join(ids).encode()).hexdigest()
