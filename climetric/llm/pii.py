@@ -33,6 +33,8 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM_LETTERS = 4
 # Dimension tables up to this many rows are sent to every task.
 MAX_BROADCAST_ROWS = 100_000
+# Lines are dealt into so many parts by their hash; one part tells the common words.
+LINE_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -127,31 +129,41 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
+def line_uses(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """The number of distinct lines that hold each of ``terms``."""
+    return (
+        lines.select("line_key", F.explode("terms").alias("term"))
+        .join(_bounded(terms.select("term")), "term")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
 def revealing_terms(entity_lines: DataFrame, lines: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """Terms that reveal a protected entity, with the ``doubt_bits`` they leave.
 
     ``entity_lines`` has ``line_key``, ``entity`` and ``terms``; ``lines`` has
     ``line_key`` and ``terms`` of the whole corpus.  Repeated lines count once.
+
+    Common words meet entities too.  Their uses in one part of the lines, a
+    lower bound of all their uses, already leave too much doubt, so only the
+    other terms are counted over the whole corpus.
     """
-    together = (
+    together = saved(
         entity_lines.select("line_key", "entity", F.explode("terms").alias("term"))
         .distinct()
         .groupBy("entity", "term")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= limits.min_lines)
     )
-    together = saved(together)
-    candidates = together.select("term").distinct()
+    most = together.groupBy("term").agg(F.max("together").alias("most"))
+    one_part = lines.where(F.pmod("line_key", F.lit(LINE_PARTS)) == 0)
+    common = line_uses(one_part, most).join(most, "term").where(F.col("uses") > 2**limits.max_doubt_bits * F.col("most"))
+    candidates = saved(most.join(common, "term", "left_anti").select("term"))
     if candidates.isEmpty():
-        return together.select("term", F.lit(0.0).alias("doubt_bits"))
-    uses = (
-        lines.select("line_key", F.explode("terms").alias("term"))
-        .join(_bounded(candidates), "term")
-        .distinct()
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"))
-    )
-    doubt = together.join(uses, "term").withColumn("doubt_bits", F.log2(F.col("uses") / F.col("together")))
+        return together.select("term", F.lit(0.0).alias("doubt_bits")).limit(0)
+    doubt = together.join(line_uses(lines, candidates), "term").withColumn("doubt_bits", F.log2(F.col("uses") / F.col("together")))
     return doubt.where(F.col("doubt_bits") <= limits.max_doubt_bits).groupBy("term").agg(F.min("doubt_bits").alias("doubt_bits"))
 
 

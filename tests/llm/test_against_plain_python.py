@@ -74,7 +74,7 @@ def test_lines_repeated_by_a_host_are_removed_but_copies_are_kept(spark):
 
     notice = "All rights to this made up page are reserved 2020"
     rows = [(i, f"{prose(40)}\n{notice.replace('2020', str(2000 + i))}", "host") for i in range(30)]
-    rows += [(100 + i, "\n".join([notice] * 3 + [prose(22)]), "host") for i in range(1)]
+    rows += [(100, "\n".join([notice] * 3 + [prose(22)]), "host")]
     copied = f"{prose(30)}\n{prose(30)}"
     rows += [(200 + i, copied, "host") for i in range(50)]
     rows += [(300, f"{prose(40)}\n{notice}", "elsewhere")]
@@ -196,13 +196,14 @@ def test_identifiers(spark):
     assert got == {i: plain_identifiers(text or "") for i, text in texts.items()}
 
 
-def test_terms_that_reveal_an_address_are_generalised(spark):
+@pytest.mark.parametrize("others", [24, 900])
+def test_terms_that_reveal_an_address_are_generalised(spark, others):
     # The person and the address are made up for the test.
     rows = [(i, f"Message {chr(97 + i) * 5} from Quillfeather at quill@example.org") for i in range(12)]
-    rows += [(100 + i, f"Message {chr(97 + i) * 6} from nobody at all") for i in range(24)]
-    rows += [(200, "Later Quillfeather left"), (201, None)]
+    rows += [(100 + i, f"Message {i} from nobody at all") for i in range(others)]
+    rows += [(2000, "Later Quillfeather left"), (2001, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {row["doc_id"]: row["text"] for row in pii.remove_personal_data(table).collect()}
     assert clean[0] == "Message aaaaa from [TERM] at [EMAIL]"
-    assert clean[100] == "Message aaaaaa from nobody at all"
-    assert clean[200] == "Later [TERM] left" and clean[201] is None
+    assert clean[100] == "Message 0 from nobody at all"
+    assert clean[2000] == "Later [TERM] left" and clean[2001] is None
