@@ -2,8 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, fewer with each level.  A container's points are discounted by
-its link density.  The best container is the article; siblings that score well
-enough, or hold a long paragraph with few links, belong to it too.
+its link density.  The best container is often only one part of the article, so
+the article is the marked element around it or, without one, the element around
+all parts that score well enough, short ones between them included.  Siblings
+that score well enough, and paragraphs with few links, belong to it too.
 """
 
 from __future__ import annotations
@@ -184,19 +186,62 @@ def parsed(html: str) -> Node:
     return builder.root
 
 
+def ancestors(node: Node) -> list[Node]:
+    """``node`` and all elements around it, from the innermost."""
+    found = [node]
+    while found[-1].parent is not None:
+        found.append(found[-1].parent)
+    return found
+
+
+def few_links(node: Node) -> bool:
+    return node.link_chars < MAX_LINK_SHARE * node.chars
+
+
+def whole_article(best: Node, containers: list[Node]) -> Node:
+    """The element that holds all parts of the article of which ``best`` is one."""
+    around = ancestors(best)
+    for tag in ("article", "main"):
+        marked = [node for node in around if node.tag == tag]
+        if marked:
+            return marked[-1]
+    places = {id(node): place for place, node in enumerate(around)}
+    least = SIBLING_SHARE * discounted(best)
+    top, on_path = 0, set()
+    for part in containers:
+        if id(part) not in places and few_links(part) and discounted(part) >= least > 0:
+            path = ancestors(part)
+            top = max(top, next(places[id(node)] for node in path if id(node) in places))
+            on_path.update(map(id, path[1:]))
+    # A section is by its meaning a part of what holds it.
+    while around[top].tag == "section":
+        top += 1
+    # Lists of links between the parts are not text of the article.
+    on_path.update(places)
+    open_nodes = [around[top]] if top else []
+    while open_nodes:
+        for node in open_nodes.pop().children:
+            if isinstance(node, Node) and node is not best:
+                if id(node) in on_path:
+                    open_nodes.append(node)
+                elif node.tag in BLOCKS and 2 * node.link_chars > node.chars:
+                    node.skipped = True
+    return around[top]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has no text beside its frame."""
     root = parsed(html or "")
     containers = score(root)
     best = max(containers, key=discounted, default=root)
-    if best.parent is None:
-        return "\n".join(blocks([best]))
+    article = whole_article(best, containers)
+    if article.parent is None:
+        return "\n".join(blocks([article]))
     least = SIBLING_SHARE * discounted(best)
     kept = []
-    for node in best.parent.children:
+    for node in article.parent.children:
         if isinstance(node, Node) and not node.skipped:
-            few_links = node.link_chars < MAX_LINK_SHARE * node.chars
-            if node is best or few_links and (node.tag in PARAGRAPHS or discounted(node) >= least > 0):
+            if node is article or few_links(node) and (node.tag in PARAGRAPHS or discounted(node) >= least > 0):
                 kept.append(node)
     return "\n".join(blocks(kept))
 

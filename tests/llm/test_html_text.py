@@ -1,5 +1,6 @@
 """The article of a made-up web page, without what surrounds it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from climetric.llm import html_text
@@ -19,3 +20,23 @@ def test_the_article_is_kept_and_the_rest_goes(spark):
     said = SENTENCE.replace("&amp;", "&")
     assert found[1].split("\n") == ["A cold winter", f"{said} one.", f"{said} two.", f"{said} three!"]
     assert found[2] == found[3] == found[4] == ""
+
+
+def paragraphs(name: str, count: int) -> str:
+    return "".join(f"<p>{SENTENCE} {name} {i}.</p>" for i in range(count))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><section><div>{a}</div></section><section><div>{b}</div></section><section><p>{end}</p></section></article>",
+        "<article><section>{a}{b}</section><section><h2>End</h2><p>{end}</p></section></article>",
+        "<div><div><div>{a}</div></div><ul><li><a href='/'>Elsewhere</a></li></ul><div><div>{b}</div></div><div><p>{end}</p></div></div>",
+        "<section>{a}{b}</section><section><p>{end}</p></section>",
+    ],
+)
+def test_all_parts_of_an_article_are_kept(page):
+    html = page.format(a=paragraphs("first", 10), b=paragraphs("second", 8), end="So it ended.")
+    found = html_text.main_text(f"<nav><a href='/'>Home</a></nav>{html}<footer>Imprint</footer>").split("\n")
+    assert [sum(name in line for line in found) for name in ("first", "second", "So it ended.")] == [10, 8, 1]
+    assert not {"Home", "Elsewhere", "Imprint"} & set(found)
