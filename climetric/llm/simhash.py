@@ -16,12 +16,12 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from climetric.llm.components import connected_components
-from climetric.llm.shared import attach, saved, without_keys
+from climetric.llm.shared import fresh_name, saved, without_keys
 
 SEED = 42
 BYTES = 8
@@ -44,13 +44,15 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document."""
+    """``doc_id``, ``row_key`` and ``fingerprint`` (long) of every document."""
 
     @pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), of(F.col(text_col)).alias("fingerprint"))
+    return docs.select(
+        F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), of(F.col(text_col)).alias("fingerprint")
+    )
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -77,20 +79,45 @@ def near_duplicates(
     pair is formed.  Texts without words have fingerprint 0; rows with a null
     id take part, but a null never names a component that has another id.
     """
+    found = grouped(docs, shingle_words, max_bits, id_col, text_col)
+    return found.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id, or have none, by their texts."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``row_key`` and ``fingerprint`` of every document, and the ``first`` row of its component.
+
+    The first row has the smallest id, or none if the whole component has none.
+    """
     prints = saved(fingerprints(docs, shingle_words, id_col, text_col))
     reached = connected_components(fingerprint_links(prints, max_bits))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
     classes = classes.join(reached, F.col("fingerprint") == F.col("node"), "left")
-    classes = classes.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    named = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = classes.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
-    """One document of each group, the one with the smallest id; repeated rows of an id become one."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **limits)
-    copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().where("count > 1")
-    kept = without_keys(docs, F.col(id_col), copies)
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    classes = classes.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    named = classes.groupBy("component").agg(F.min("first").alias("first"))
+    members = classes.drop("first").join(named, "component").select("fingerprint", "first")
+    return prints.join(members, "fingerprint").select("doc_id", "row_key", "fingerprint", "first")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One document of each group, the one with the smallest id.
+
+    Only rows of the same group replace each other: different texts stay, also
+    if they share an id or have none.
+    """
+    found = grouped(docs, shingle_words, max_bits, id_col, text_col)
+    is_first = F.col("row_key") == F.col("first.row_key")
+    copies = found.where(~is_first).select("row_key").distinct()
+    repeated = found.where(is_first).groupBy("row_key").count().where("count > 1")
+    kept = without_keys(docs, row_key(id_col, text_col), copies)
+    if repeated.isEmpty():
+        return kept
+    key = fresh_name(docs, "kept_key")
+    return kept.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key]).drop(key)
