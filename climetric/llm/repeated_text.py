@@ -46,6 +46,8 @@ MERGE_ANCHORS = 40_000
 MAX_GRAM_ANCHORS = 200_000
 # Suffixes of one gram that wait in memory for their open windows.
 MAX_WAITING = 60_000
+# Windows of frequent grams that a task hands on at once.
+SHOWN_ROWS = 50_000
 # Grams of the texts to search, at 8 bytes each, that may be sent to every task.
 MAX_BROADCAST_GRAMS = 4_000_000
 
@@ -111,14 +113,14 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
 
 def digests_of(length: int):
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        """SHA-256, bytes and anchor grams of each text; a gram that a text repeats comes twice."""
+        """SHA-256, bytes and anchor grams of each text, with the number of its anchors at each gram."""
         for batch in texts:
             rows = []
             for text in batch:
                 data = text.encode()
                 grams, uses = np.unique(anchors(data, length)[0], return_counts=True)
-                rows.append((hashlib.sha256(data).digest(), len(data), np.repeat(grams, np.minimum(uses, 2))))
-            yield pd.DataFrame(rows, columns=["digest", "n_bytes", "grams"])
+                rows.append((hashlib.sha256(data).digest(), len(data), grams, uses))
+            yield pd.DataFrame(rows, columns=["digest", "n_bytes", "grams", "uses"])
 
     return of
 
@@ -310,13 +312,37 @@ def merge_buckets(length: int):
     return merge
 
 
+def shown_ranges(rows: list[list]) -> pd.DataFrame:
+    """Ranges of equal windows: the first window of each is open, longer ranges are settled too."""
+    ranges = pd.DataFrame([row[:3] for row in rows], columns=["number", "low", "high"])
+    digests = np.frombuffer(b"".join(row[3] for row in rows), "<i8").reshape(-1, 2)
+    shown = ranges.assign(high=ranges["low"], open=True, digest_a=digests[:, 0], digest_b=digests[:, 1])
+    return pd.concat([shown, ranges[ranges["low"] < ranges["high"]].assign(open=False, digest_a=0, digest_b=0)])
+
+
 def all_windows(length: int):
-    """Digests of every window at the listed grams, for grams too frequent to merge in one task."""
+    """Digests of every window at the listed grams, for grams too frequent to merge in one task.
+
+    In a run of one character, each window equals the next: those are settled
+    as one range, and the first of them is shown for other texts to compare.
+    """
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows: list[list] = []
             for _, after, before, (number, at, low, high) in wanted_anchors(batch, length):
-                yield window_starts(number, at, low, high, before, after, length)
+                around = before + after
+                for i in range(high - low + 1):
+                    start, digest = at - high + i, xxhash.xxh3_128_digest(around[i : i + length])
+                    if rows and rows[-1][0] == number and rows[-1][2] == start - 1 and rows[-1][3] == digest:
+                        rows[-1][2] = start
+                    else:
+                        rows.append([number, start, start, digest])
+                if len(rows) >= SHOWN_ROWS:
+                    yield shown_ranges(rows)
+                    rows = []
+            if rows:
+                yield shown_ranges(rows)
 
     return of
 
@@ -353,10 +379,10 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     bytes.  ``length`` is at least twice ``GRAM``.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    measured = pandas_udf(digests_of(length), "digest binary, n_bytes long, grams array<long>")
+    measured = pandas_udf(digests_of(length), "digest binary, n_bytes long, grams array<long>, uses array<long>")
     digests = saved(rows.select("doc_id", measured("text").alias("d")).select("doc_id", "d.*"))
     texts = digests.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("grams").alias("grams")
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first(F.arrays_zip("grams", "uses")).alias("grams")
     )
     texts = saved(texts.withColumn("number", F.monotonically_increasing_id()))
     starts = repeated_starts(rows, texts, length)
@@ -380,7 +406,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         F.lower(F.hex("digest")).alias("kept_sha256"),
         F.array().cast("array<struct<start:long,end:long>>").alias("removed"),
     )
-    judged = digests.drop("grams").join(cuts, "digest", "left").join(copied, "digest", "left")
+    judged = digests.drop("grams", "uses").join(cuts, "digest", "left").join(copied, "digest", "left")
     return judged.select("doc_id", "n_bytes", F.when(whole, all_of_it).otherwise(F.coalesce("cut", nothing)).alias("c")).select(
         "doc_id", "n_bytes", "c.*"
     )
@@ -417,8 +443,8 @@ def searched_texts(rows: DataFrame, wanted: DataFrame, listed: str) -> DataFrame
 
 def repeated_starts(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Ranges ``low`` to ``high`` of places in text ``number`` whose window occurs again."""
-    grams = texts.select("number", F.explode("grams").alias("gram"))
-    uses = saved(grams.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1"))
+    grams = texts.select("number", F.explode("grams").alias("g")).select("number", F.col("g.grams").alias("gram"), "g.uses")
+    uses = saved(grams.groupBy("gram").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     frequent = F.col("uses") > MAX_GRAM_ANCHORS
     found = []
     for part, is_frequent in ((uses.where(~frequent), False), (uses.where(frequent), True)):

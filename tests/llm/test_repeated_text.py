@@ -92,3 +92,14 @@ def test_a_gram_that_floods_the_memory_gives_the_same_windows(monkeypatch):
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.repeated_passages(docs).count() == 0
+
+
+def test_long_runs_of_one_character_count_with_all_their_anchors(spark, monkeypatch):
+    def merge(length):
+        raise AssertionError("a frequent gram went to one task")
+
+    monkeypatch.setattr(repeated_text, "MAX_GRAM_ANCHORS", 1000)
+    monkeypatch.setattr(repeated_text, "merge_buckets", merge)
+    texts = [(1, "-" * 1400), (2, "-" * 1500), (3, "-" * 400), (4, "-" * 399)]
+    found = repeated_text.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert dict(found.select("doc_id", "n_removed").collect()) == {1: 1400, 2: 1500, 3: 400, 4: 0}
