@@ -8,11 +8,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetric.llm import decontamination, html_text, language_id, mixing, pii, quality_rules, repeated_text, simhash, token_store, toxicity
+from climetric.llm import (
+    decontamination,
+    html_text,
+    importance,
+    language_id,
+    mixing,
+    pii,
+    quality_rules,
+    repeated_text,
+    simhash,
+    token_store,
+    toxicity,
+    url_filter,
+    vector_codes,
+)
 from climetric.llm.shared import table
 from climetric.session import shared_output_root
 
 TOKENIZER = "word_bpe_49k.json"
+# Sites and sections that are allowed or blocked whatever their names say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -101,3 +117,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = (pii.count_of(F.col("identifiers"), kind).alias(f"n_{kind}") for kind in pii.KINDS)
     digest = F.sha2(pii.listed(F.col("identifiers")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, pii.listed(F.col("spans")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, and how far it is from the vector."""
+    codes, books = vector_codes.encoded(table(spark, folder, "embeddings"))
+    digest = F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", digest)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of each web page is allowed or blocked, and by which rule."""
+    return url_filter.judged_urls(table(spark, folder, "pages"), URL_RULES).drop("score")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that is drawn for its likeness to the benchmark, in order."""
+    ranked = importance.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
