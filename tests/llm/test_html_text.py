@@ -1,5 +1,7 @@
 """The article of a made-up web page, without what surrounds it."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,49 @@ def test_all_parts_of_an_article_are_kept(page):
     found = html_text.main_text(f"<nav><a href='/'>Home</a></nav>{html}<footer>Imprint</footer>").split("\n")
     assert [sum(name in line for line in found) for name in ("first", "second", "So it ended.")] == [10, 8, 1]
     assert not {"Home", "Elsewhere", "Imprint"} & set(found)
+
+
+FRAME = "<nav><ul><li><a href='/'>Home</a></li></ul></nav>{page}<footer><p>Imprint and terms</p></footer>"
+COMMENTS = "<div class='comments'><h3>Replies</h3><article>" + "<p>A reader thinks that this is wrong, and says so at length.</p>" * 20 + "</article></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='wrapper has-sidebar'><article>{a}</article><div class='sidebar'><p>More stories, more pages</p></div></div>",
+        "<article class='with-comments'>{a}</article>" + COMMENTS,
+        "<article class='comments-open'>{a}<section id='comments'><p>A reader thinks that this is wrong, and says so.</p></section></article>",
+        "<div class='page modal-open'><article>{a}</article></div>",
+        "<form action='/'><article>{a}</article><input name='state'></form>",
+        "<form action='/'><div>{a}</div><p class='notice'>We use cookies, and more of them</p></form>",
+        "<div class='sidebar-layout'><div>{a}</div></div>",
+        "<div>{a}</div><div id='comment-list'>" + "<p>A reader thinks that this is wrong, and says so at length.</p>" * 8 + "</div>",
+        "<header><h1>Never closed</h1><main>{a}</main>",
+        "<div><div>{a}</div></div>",
+    ],
+)
+def test_names_on_frames_do_not_hide_the_article(page):
+    text = html_text.main_text(FRAME.format(page=page.format(a=paragraphs("first", 8)))).split("\n")
+    assert sum("first" in line for line in text) == 8
+    assert not [line for line in text if "reader" in line or "More" in line or "cookies" in line or "Imprint" in line]
+
+
+def test_a_paragraph_goes_only_if_it_is_named_an_aside():
+    html = f"<article>{paragraphs('first', 3)}<p class='notice-period'>Three months from the end.</p><p class='notice'>Log in to read on, please.</p></article>"
+    text = html_text.main_text(html)
+    assert "Three months" in text and "Log in" not in text
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "div class=menu", "p", "li"])
+def test_deep_pages_take_time_in_proportion(tag):
+    html = "".join(f"<{tag}>{SENTENCE} number {i}.</i>" for i in range(20_000))
+    start = time.process_time()
+    text = html_text.main_text(html)
+    assert time.process_time() - start < 20
+    assert "number 0." in text and ("number 19999." in text or "menu" in tag)
+
+
+def test_an_article_can_lie_around_its_best_part():
+    html = f"<div>{paragraphs('outer', 5)}<div>{paragraphs('inner', 6)}</div></div><div><p>Write to us, or call us.</p></div>"
+    text = html_text.main_text(html)
+    assert text.count("outer") == 5 and text.count("inner") == 6
