@@ -29,8 +29,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 MANIFEST = "shard string, position long, n_docs long, n_ids long, lowest long, highest long"
 DOCUMENTS = "shard string, doc_id long, first_id long, n_tokens long, ids_crc32 long"
-# Pieces whose ids a process remembers.
-MAX_PIECES = 1_000_000
+# Pieces whose ids a process remembers, some 150 bytes each.
+MAX_PIECES = 250_000
+# Text that one shard should hold at most, and at least where more tasks could share the work.
+MOST_SHARD_BYTES = 256 << 20
+LEAST_SHARD_BYTES = 8 << 20
 # Texts whose ids are written at once.
 BATCH_TEXTS = 256
 
@@ -186,6 +189,13 @@ def index_of(keys: np.ndarray, known: np.ndarray, lengths: np.ndarray, width: in
     }
 
 
+def shard_count(rows: DataFrame) -> int:
+    """How many shards the texts need: enough to bound their size and to keep the cluster busy."""
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-size // MOST_SHARD_BYTES), min(tasks, -(-size // LEAST_SHARD_BYTES)))
+
+
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_path: str, *, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -226,7 +236,7 @@ def write_tokens(
         yield pd.DataFrame([row], columns=["shard", "position", "n_docs", "n_ids", "lowest", "highest"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    ordered = rows.repartitionByRange(shard_count(rows), "id").sortWithinPartitions("id", "text")
     ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 
@@ -265,7 +275,8 @@ def read_documents(spark, folder: str) -> DataFrame:
                     })
 
     shards = read_manifest(spark, folder)
-    documents = shards.select("shard").repartition("shard").mapInPandas(read, DOCUMENTS)
+    # A given number keeps adaptive execution from reading all shards in one task, as their names are short.
+    documents = shards.select("shard").repartition(max(shards.count(), 1)).mapInPandas(read, DOCUMENTS)
     placed = documents.join(F.broadcast(shards.select("shard", "start")), "shard")
     return placed.select("doc_id", (F.col("start") + F.col("first_id")).alias("start"), "n_tokens", "ids_crc32")
 
