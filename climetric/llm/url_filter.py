@@ -100,20 +100,20 @@ class WordModel:
         return found
 
 
-def learned_words(texts: DataFrame, text_col: str, max_words: int = 50_000) -> WordModel:
-    """Word shares over all texts; the model keeps the ``max_words`` most frequent words.
+def learned_words(texts: DataFrame, text_col: str, min_share: float = 1e-5) -> WordModel:
+    """Shares of words over all texts, mark-up aside.
 
-    The words that mark unwanted sites are kept in any case, as such texts are rare.
-    Mark-up is not counted.
+    Rarer words than ``min_share`` count as unknown, so the model has at most
+    ``1 / min_share`` words.  The words that mark unwanted sites are known in
+    any case, as texts rarely hold them.
     """
     plain = F.regexp_replace(F.col(text_col), r"<[^>]*>", " ")
     words = texts.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
     counts = saved(words.groupBy("word").count())
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    frequent = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(max_words).collect()
-    shares = {row[0]: math.log(row[1] / total) for row in frequent}
+    shares = {row[0]: math.log(row[1] / total) for row in counts.where(F.col("count") >= min_share * total).collect()}
     for word in UNWANTED_WORDS:
-        shares[word] = max(shares.get(word, -math.inf), math.log(1e-5))
+        shares.setdefault(word, math.log(min_share))
     return WordModel(shares, float(max(total, 1)))
 
 
