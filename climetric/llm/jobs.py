@@ -48,9 +48,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability with which each document enters the mixture, and whether it is drawn."""
-    drawn = mixing.with_sampling(table(spark, folder, "documents"))
-    return drawn.select("doc_id", "source", "lang", "probability", "sampled")
+    """The probability with which each document enters the mixture, and how near its groups come to their targets."""
+    return mixing.with_mixture(table(spark, folder, "documents"), columns=["doc_id"]).select("doc_id", "mixture.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
