@@ -6,6 +6,9 @@ its rarest word, so that one word is the window's necessary prefix: only
 places where a document uses it become candidates.  Position and length bounds
 drop candidates that would start before or end after the document, and the
 rest are compared word by word.
+
+The windows are sent to every task.  Large benchmarks are dealt into parts of
+bounded size, which are searched for one after the other.
 """
 
 from __future__ import annotations
@@ -16,22 +19,23 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StructType
 
-from climetric.llm.shared import fresh_name
+from climetric.llm.shared import fresh_name, saved
 
 WINDOW_WORDS = 10
-# The benchmark is sent to every task, so its text is bounded.
-MAX_BENCHMARK_BYTES = 64 << 20
+# Benchmark text that is sent to every task at once; its index takes some thirty times as much memory.
+MAX_PART_BYTES = 8 << 20
 # Candidate places compared at once, which bounds the memory of very long texts.
 BLOCK = 1 << 18
 
 # ASCII letters and digits and every non-ASCII character make words.
 TO_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
-HITS = "n_words long, n_hit long, items array<string>"
+HITS = "n_words long, n_hit long, items array<string>, passages array<long>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -66,15 +70,22 @@ class WindowIndex:
         self.starts, self.sizes, self.owners, self.rare = (x[order] for x in (starts, sizes, owners, rare))
         self.bounds = np.searchsorted(prefix[order], np.arange(len(self.numbers) + 2))
 
-    def search(self, text: str | None) -> tuple[int, int, list[str]]:
-        """Words of a text, words inside an occurring window, and the items of such windows."""
+    def search(self, text: str | None, earlier: dict | None = None) -> tuple[int, int, list[str], list[int]]:
+        """Words of a text, words inside an occurring window, the items of such windows, and the hit passages.
+
+        Passages are the places of their first words and of the words after them, in turn.  What an
+        ``earlier`` search for other items found is added.
+        """
         words = words_of(text)
         numbers, unknown = self.numbers, len(self.numbers)
         ids = np.fromiter(map(numbers.get, words, repeat(unknown)), np.int64, len(words))
         lists = self.bounds[ids + 1] - self.bounds[ids]
         lists[ids == unknown] = 0
         places = np.flatnonzero(lists)
-        edges, items = np.zeros(len(words) + 1, np.int64), set()
+        edges, items = np.zeros(len(words) + 1, np.int64), set(earlier["items"] if earlier else ())
+        if earlier and len(earlier["passages"]):
+            edges[earlier["passages"][::2]] += 1
+            edges[earlier["passages"][1::2]] -= 1
         ends = np.cumsum(lists[places])
         first = 0
         while first < len(places):
@@ -93,9 +104,10 @@ class WindowIndex:
                 start, window = start[same], window[same]
             np.add.at(edges, start, 1)
             np.add.at(edges, start + self.sizes[window], -1)
-            items.update(np.unique(self.owners[window]).tolist())
+            items.update(self.names[i] for i in np.unique(self.owners[window]))
             first = last
-        return len(words), int((np.cumsum(edges) > 0).sum()), sorted({self.names[i] for i in items})
+        hit = np.cumsum(edges) > 0
+        return len(words), int(hit.sum()), sorted(items), np.flatnonzero(np.diff(hit, prepend=False)).tolist()
 
 
 def corpus_counts(docs: DataFrame, text_col: str, vocabulary: set[bytes]) -> dict[bytes, int]:
@@ -115,26 +127,39 @@ def corpus_counts(docs: DataFrame, text_col: str, vocabulary: set[bytes]) -> dic
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with the column ``hits``: ``n_words``, ``n_hit`` and ``items`` (ids as sorted strings).
+    """``docs`` with the column ``hits``: ``n_words``, ``n_hit``, ``items`` (ids as sorted strings) and ``passages``.
 
     A word is hit if it lies in any occurrence of an item's window.  Items of
-    fewer than ten words are one window; null texts have no words.  An existing
-    column ``hits`` is replaced.
+    fewer than ten words are one window; null texts have no words.
+    ``passages`` lists the first word of each hit passage and the word after
+    it, in turn.  An existing column ``hits`` is replaced.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length(item_text_col)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of {MAX_BENCHMARK_BYTES}")
-    items = [tuple(row) for row in benchmark.select(item_id_col, item_text_col).toLocalIterator()]
-    counts = corpus_counts(docs, text_col, {w for _, text in items for w in words_of(text)})
-    sent = docs.sparkSession.sparkContext.broadcast((items, counts))
+    parts = 1 + size // MAX_PART_BYTES
+    part = F.pmod(F.xxhash64(item_id_col, item_text_col), F.lit(parts))
+    found = docs.withColumn("hits", F.lit(None).cast(StructType.fromDDL(HITS)))
+    for number in range(parts):
+        if number:
+            found = saved(found)
+        found = found.withColumn("hits", searched(found, benchmark.where(part == number).select(item_id_col, item_text_col), text_col))
+    return found
+
+
+def searched(docs: DataFrame, items: DataFrame, text_col: str) -> Column:
+    """``hits`` with what the texts hold of ``items``, a table of ids and texts."""
+    rows = [tuple(row) for row in items.toLocalIterator()]
+    counts = corpus_counts(docs, text_col, {w for _, text in rows for w in words_of(text)})
+    sent = docs.sparkSession.sparkContext.broadcast((rows, counts))
 
     @pandas_udf(HITS)
-    def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         index = WindowIndex(*sent.value)
-        for batch in texts:
-            yield pd.DataFrame([index.search(text) for text in batch], columns=["n_words", "n_hit", "items"])
+        for texts, earlier in batches:
+            before = earlier[["items", "passages"]].to_dict("records")
+            found = [index.search(text, row if row["items"] is not None else None) for text, row in zip(texts, before, strict=True)]
+            yield pd.DataFrame(found, columns=["n_words", "n_hit", "items", "passages"])
 
-    return docs.withColumn("hits", search(F.col(text_col)))
+    return search(F.col(text_col), F.col("hits"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **columns) -> DataFrame:

@@ -11,7 +11,6 @@ so a batch of texts is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # n-grams are hashed into this many presence bits.
 BITS = 1 << 14
 SIZES = (1, 2, 3, 4)
@@ -133,7 +131,7 @@ def predicted_language(docs: DataFrame, model: LanguageModel | None, text: Colum
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if sent.value is not None and t is not None and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if sent.value is not None and t is not None and any(map(str.isalpha, t))]
             for start in range(0, len(known), BATCH):
                 part = known[start : start + BATCH]
                 shares = sent.value.scores([texts.iloc[i] for i in part])

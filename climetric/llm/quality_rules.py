@@ -5,10 +5,11 @@ Lines are normalised and hashed, and the distinct documents of each line are
 counted per host.  Lines above the limit are removed, and a document that
 keeps too little of its text is rejected.
 
-Copies of one text must not look like such lines, however many there are: a
-line counts as repeated boilerplate only if more than ``max_documents``
-documents hold it *and* consist mostly of other text.  In copies nearly every
-line is shared, so they never count.
+Copies of one text must not look like such lines, however many there are, so
+they don't count.  Copies are alike throughout: a document is one if more than
+four fifths of its word sequences, estimated from MinHash values, stand in more
+than ``max_documents`` documents of its host.  Pages that share a template and
+differ in their own text count in full.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from climetric.llm.shared import attach, fresh_name, saved
+from climetric.llm.shared import attach, fresh_name, rows_of_repeated_keys, saved
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -30,8 +31,13 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
+# Copies are judged by sequences of five words, each of so many hash functions keeping the smallest.
+SHINGLE_WORDS = 5
+HASHES = np.random.default_rng(16).integers(0, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
+COPY_SHARE = 0.8
+
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURED = ", ".join(f"{name} long" for name in METRICS) + ", line_keys array<long>, line_words array<long>"
+MEASURED = ", ".join(f"{name} long" for name in METRICS) + ", line_keys array<long>, line_words array<long>, signature array<long>"
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -58,13 +64,27 @@ def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
+def signature(words: list[bytes]) -> list[int]:
+    """MinHash values of a text's word sequences: two texts agree in as many as they are alike."""
+    if not words:
+        return []
+    hashes = {word: xxhash.xxh64_intdigest(word) for word in set(words)}
+    row = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    size = min(SHINGLE_WORDS, len(words))
+    mixed = np.zeros(len(row) - size + 1, np.uint64)
+    for i in range(size):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + row[i : i + len(mixed)]
+    mixed ^= mixed >> np.uint64(32)
+    return [int((mixed * factor).min().view(np.int64)) for factor in HASHES]
+
+
 def line_key(words: list[bytes]) -> int:
     """Hash of a line without regard to case, spacing and digits."""
     return xxhash.xxh64_intdigest(b" ".join(words).lower().translate(DIGITS_TO_ZERO)) - (1 << 63)
 
 
 def measure(text: str | None) -> tuple:
-    """The metrics of one text, then its distinct lines as hashes and word counts."""
+    """The metrics of one text, its distinct lines as hashes and word counts, and its signature."""
     text = text or ""
     words = text.encode().split()
     seen, repeats, lines = set(), 0, {}
@@ -83,11 +103,12 @@ def measure(text: str | None) -> tuple:
         repeated_words(words),
         list(lines),
         list(lines.values()),
+        signature(words),
     )
 
 
 def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    names = [*METRICS, "line_keys", "line_words"]
+    names = [*METRICS, "line_keys", "line_words", "signature"]
     for batch in texts:
         yield pd.DataFrame([measure(text) for text in batch], columns=names)
 
@@ -119,8 +140,9 @@ def judge_documents(
             pandas_udf(measured, MEASURED)(F.col(text_col)).alias("m"),
         ).select("doc_id", "row_key", "host", "m.*")
     )
+    distinct = digest.dropDuplicates(["row_key"])
     lines = (
-        digest.dropDuplicates(["row_key"])
+        distinct
         .select("row_key", "host", "n_words", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line"))
         .select("row_key", "host", "n_words", F.col("line.line_keys").alias("line"), F.col("line.line_words").alias("words"))
     )
@@ -130,9 +152,11 @@ def judge_documents(
         .groupBy("row_key", "host", "n_words")
         .agg(F.sum("words").alias("shared_words"), F.collect_list(F.struct("line", "words")).alias("lines"))
     )
-    own_text = shared.where(F.col("shared_words") * 2 <= F.col("n_words"))
+    # Only documents of mostly shared lines can be copies.
+    suspects = distinct.join(shared.where(F.col("shared_words") * 2 > F.col("n_words")).select("row_key"), "row_key", "left_semi")
     boilerplate = (
-        own_text.select("host", F.explode("lines.line").alias("line"))
+        shared.join(copies(suspects, max_documents), "row_key", "left_anti")
+        .select("host", F.explode("lines.line").alias("line"))
         .groupBy("host", "line")
         .count()
         .where(F.col("count") > max_documents)
@@ -148,7 +172,7 @@ def judge_documents(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     return (
-        digest.drop("line_keys", "line_words", "host")
+        digest.drop("line_keys", "line_words", "signature", "host")
         .join(removed, "row_key", "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
@@ -156,6 +180,13 @@ def judge_documents(
     )
 
 
+def copies(documents: DataFrame, max_documents: int) -> DataFrame:
+    """``row_key`` of the documents that agree in most of their signature with many others of their host."""
+    values = documents.select("row_key", "host", F.posexplode("signature").alias("place", "value"))
+    shared = rows_of_repeated_keys(values, ["host", "place", "value"], max_documents)
+    return shared.groupBy("row_key").count().where(F.col("count") > COPY_SHARE * len(HASHES)).select("row_key")
+
+
 def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     def clean(text: str, keys) -> str:
         gone = set(keys)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from climetric.llm.shared import saved
+from climetric.llm.shared import rows_of_repeated_keys, saved
 from climetric.llm.suffix_merge import common_prefix, front_coded, merged
 
 LENGTH = 400
@@ -48,8 +48,9 @@ MAX_GRAM_ANCHORS = 200_000
 MAX_WAITING = 60_000
 # Windows of frequent grams that a task hands on at once.
 SHOWN_ROWS = 50_000
-# Grams of the texts to search, at 8 bytes each, that may be sent to every task.
-MAX_BROADCAST_GRAMS = 4_000_000
+# What the list of texts to search may hold to be sent to every task: 8 bytes for each gram, some more for each text.
+MAX_BROADCAST_BYTES = 32 << 20
+TEXT_BYTES = 128
 
 ANCHOR = np.dtype([("text", "<i8"), ("at", "<i8"), ("least", "<i4"), ("most", "<i4")])
 RUN = "bucket int, shared binary, sizes binary, rests binary, before binary, anchors binary"
@@ -435,9 +436,9 @@ def searched_texts(rows: DataFrame, wanted: DataFrame, listed: str) -> DataFrame
     ``wanted`` goes to every task if its lists, counted first, are short
     enough; otherwise the texts are shuffled to it.
     """
-    size = wanted.agg(F.count("*") + F.coalesce(F.sum(F.size(listed)), F.lit(0))).first()[0]
+    size = wanted.agg(F.count("*") * TEXT_BYTES + F.coalesce(F.sum(F.size(listed)), F.lit(0)) * 8).first()[0]
     keyed = rows.select("doc_id", "text", F.unhex(F.sha2(F.col("text"), 256)).alias("digest"))
-    joined = keyed.join(F.broadcast(wanted) if size <= MAX_BROADCAST_GRAMS else wanted, "digest")
+    joined = keyed.join(F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted, "digest")
     return joined.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
 
 
@@ -463,7 +464,5 @@ def repeated_starts(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame
     if not found:
         return texts.select("number", F.lit(0).alias("low"), F.lit(0).alias("high")).limit(0)
     starts = saved(reduce(DataFrame.unionAll, found))
-    shown = starts.where("open")
-    again = shown.groupBy("digest_a", "digest_b").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
-    settled = starts.where("not open").select("number", "low", "high")
-    return settled.unionAll(shown.join(again, ["digest_a", "digest_b"]).select("number", "low", "high"))
+    again = rows_of_repeated_keys(starts.where("open"), ["digest_a", "digest_b"])
+    return starts.where("not open").unionByName(again).select("number", "low", "high")

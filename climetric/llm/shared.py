@@ -48,6 +48,24 @@ def without_keys(df: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     return df.join(dropped, key.eqNullSafe(F.col(name)), "left_anti")
 
 
+# Keys with more rows than this, or than one in so many of all rows, count as frequent.
+FREQUENT_ROWS = 10_000
+FREQUENT_SHARE = 100_000
+
+
+def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
+    """The rows whose key, without nulls, stands in more than ``more_than`` rows.
+
+    Frequent keys are so few that they go to every task; only rows of the
+    others are shuffled, so no task gets all rows of one key.
+    """
+    uses = saved(rows.groupBy(*keys).agg(F.count("*").alias("uses")).where(F.col("uses") > more_than))
+    limit = max(FREQUENT_ROWS, (uses.agg(F.sum("uses")).first()[0] or 0) // FREQUENT_SHARE)
+    frequent, others = F.broadcast(uses.where(F.col("uses") > limit).select(*keys)), uses.where(F.col("uses") <= limit).select(*keys)
+    rare = rows.join(frequent, list(keys), "left_anti").join(others, list(keys), "left_semi")
+    return rows.join(frequent, list(keys), "left_semi").unionByName(rare)
+
+
 def attach(df: DataFrame, key: Column, facts: DataFrame, fact_key: str, columns: Sequence[str]) -> DataFrame:
     """``df`` with ``columns`` of ``facts``, which has at most one row for each key.
 

@@ -63,8 +63,8 @@ def terms_of(word: str) -> Iterator[str]:
 def features_of(text: str | None, lexicon: frozenset[str]) -> list[float]:
     text = text or ""
     tokens = text.lower().split()
-    total = max(len(tokens), 1)
-    plain = {token: plain_word(token) for token in set(tokens)}
+    total, uses = max(len(tokens), 1), Counter(tokens)
+    plain = {token: plain_word(token) for token in uses}
     toxic = {token for token, word in plain.items() if word and any(term in lexicon for term in terms_of(word))}
     disguised = {token for token, word in plain.items() if word and token.strip(EDGES) != word}
     at = [i for i, token in enumerate(tokens) if token in toxic] if toxic else []
@@ -86,7 +86,7 @@ def features_of(text: str | None, lexicon: frozenset[str]) -> list[float]:
         lowered / size,
         (text.count("!") + text.count("?")) / total,
         (text.count(".") + text.count(",") + text.count("*") + text.count("#")) / total,
-        sum(map(tokens.count, disguised)) / total if len(disguised) < 20 else len(disguised) / total,
+        sum(map(uses.__getitem__, disguised)) / total,
         float(len(toxic & disguised)),
         sum(any(c * 3 in word for c in set(word)) for word in plain.values() if len(word) > 3) / total,
         math.log1p(len(tokens)),

@@ -87,6 +87,23 @@ def test_lines_repeated_by_a_host_are_removed_but_copies_are_kept(spark):
     assert {row["doc_id"] for row in depleted.select("doc_id").collect()} == {200 + i for i in range(50)} | {300}
 
 
+def test_template_pages_lose_their_template_and_near_copies_stay(spark):
+    random.seed(6)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(words))
+
+    template = [prose(12) for _ in range(10)]
+    pages = {i: "\n".join([*template[:5], prose(80), *template[5:]]) for i in range(200)}
+    article = [prose(15) for _ in range(12)]
+    near = {1000 + i: "\n".join(line if k != i % 12 else line[:-3] + "xyz" for k, line in enumerate(article)) for i in range(200)}
+    rows = [(i, text, "host") for i, text in (pages | near).items()]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    kept = {row["doc_id"]: row["text"] for row in found.collect()}
+    assert {i: kept.get(i) for i in pages} == {i: text.split("\n")[5] for i, text in pages.items()}
+    assert {i: kept.get(i) for i in near} == near
+
+
 def plain_simhash(text: str | None) -> int:
     words = WORD.findall(ascii_lower(text or ""))
     shingles = [words[i : i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
@@ -143,10 +160,12 @@ def plain_hits(text: str | None, items: dict[str, str | None]) -> tuple:
     return len(words), len(hit), sorted(found)
 
 
-def test_benchmark_windows(spark, docs, texts):
+@pytest.mark.parametrize("part_bytes", [decontamination.MAX_PART_BYTES, 300])
+def test_benchmark_windows(spark, monkeypatch, docs, texts, part_bytes):
+    monkeypatch.setattr(decontamination, "MAX_PART_BYTES", part_bytes)
     items = {"b": texts[20], "a": texts[33], "short": "WIND, rain", "none": None, "signs": "<>", "absent": "never seen in any of the texts", "c": texts[20]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
-    found = decontamination.benchmark_hits(docs, benchmark).select("doc_id", "hits.*").collect()
+    found = decontamination.benchmark_hits(docs, benchmark).select("doc_id", "hits.n_words", "hits.n_hit", "hits.items").collect()
     assert {row[0]: tuple(row[1:]) for row in found} == {i: plain_hits(text, items) for i, text in texts.items()}
 
 

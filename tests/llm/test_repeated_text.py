@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from climetric.llm import repeated_text
+from climetric.llm import repeated_text, shared
 from climetric.llm.suffix_merge import common_prefix, front_coded, merged
 
 LENGTH = 150
@@ -56,10 +56,10 @@ def made_up_texts() -> list[str | None]:
     return [*texts, texts[0], texts[0], f"{loop} x {loop}", "be " * 300, "be " * 200 + "end", "", None, "short", words(3000)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_GRAM_ANCHORS": 5}, {"MAX_BROADCAST_GRAMS": 0}])
+@pytest.mark.parametrize("limits", [{}, {"MAX_GRAM_ANCHORS": 5}, {"MAX_BROADCAST_BYTES": 0}, {"FREQUENT_ROWS": 3, "MAX_GRAM_ANCHORS": 5}])
 def test_removed_bytes_equal_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(repeated_text, name, value)
+        monkeypatch.setattr(shared if name == "FREQUENT_ROWS" else repeated_text, name, value)
     texts = made_up_texts()
     uses: Counter = Counter()
     for text in texts:
