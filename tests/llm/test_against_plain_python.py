@@ -3,6 +3,7 @@
 import random
 import re
 import struct
+import time
 import zlib
 
 import pytest
@@ -226,3 +227,32 @@ def test_terms_that_reveal_an_address_are_generalised(spark, others):
     assert clean[0] == "Message aaaaa from [TERM] at [EMAIL]"
     assert clean[100] == "Message 0 from nobody at all"
     assert clean[2000] == "Later [TERM] left" and clean[2001] is None
+
+
+def test_signatures_and_contact_lines_reveal_but_copies_do_not(spark):
+    # All people, places and addresses are made up for the test.
+    random.seed(12)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(words))
+
+    rows = [(i, f"{prose(30)}\n\nQuillfeather\nquill@example.org") for i in range(12)]
+    rows += [(100 + i, f"{prose(30)}\nOffice Brambleworth, +1 555 010 9999\n{prose(30)}") for i in range(300)]
+    copied = [prose(12) for _ in range(10)] + ["Only Thistledown writes to copy@example.org"]
+    rows += [(1000 + i, "\n".join(line if k != i % 10 else prose(3) for k, line in enumerate(copied))) for i in range(60)]
+    rows += [(2000 + i, f"{prose(20)} office") for i in range(900)]
+    clean = {row["doc_id"]: row["text"] for row in pii.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(clean[i].endswith("\n\n[TERM]\n[EMAIL]") for i in range(12))
+    assert all("\nOffice [TERM], [PHONE]\n" in clean[100 + i] for i in range(300))
+    assert all("Only Thistledown writes to [EMAIL]" in clean[1000 + i] for i in range(60))
+
+
+def test_a_text_of_very_many_addresses(spark):
+    # Made-up addresses.
+    values = [f"name{i}@example.org" for i in range(100_000)]
+    table = spark.createDataFrame([(1, ", ".join(values)), (2, "\n".join(values))], "doc_id long, text string")
+    start = time.monotonic()
+    found = table.select("doc_id", F.size(pii.identifiers(F.col("text"))).alias("n"), pii.identifiers(F.col("text"))[99_999].alias("last")).collect()
+    assert time.monotonic() - start < 60
+    assert [row["n"] for row in found] == [100_000] * 2 and found[0]["last"]["end"] == len(", ".join(values))
+    assert pii.find_personal_data(table).count() == 2
