@@ -138,8 +138,7 @@ def nz_station_distance_export(
 
 def closest_station_pairs(spark: SparkSession, folder: str, country: str = "NZ", k: int = 10) -> DataFrame:
     """The k closest pairs of one country's stations."""
-    pairs = geo.country_station_pairs(Archive(spark, folder).stations, country)
-    return geo.closest_station_pairs(pairs, k)
+    return geo.closest_station_pairs(st.stations_in_country(Archive(spark, folder).stations, country), k)
 
 
 def nearest_station_within_country(spark: SparkSession, folder: str) -> DataFrame:

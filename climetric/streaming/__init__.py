@@ -15,15 +15,18 @@ from climetric.streaming.jobs import (
     station_day_pairing,
     unknown_station_rows,
 )
+from climetric.streaming.records import current_records, station_records
 from climetric.streaming.sources import read_daily_stream, read_raw_stream
 
 __all__ = [
     "current_groups",
     "current_pairing",
     "current_rainfall",
+    "current_records",
     "ingest_daily",
     "rolling_country_year_rainfall",
     "station_day_pairing",
+    "station_records",
     "unknown_station_rows",
     "read_daily_stream",
     "read_raw_stream",
