@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from climetric.llm.shared import attach, fresh_name, rows_of_repeated_keys, saved
+from climetric.llm.shared import attach, fresh_name, rows_of_repeated_keys, rows_with_keys, saved
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -158,14 +158,12 @@ def judge_documents(
         shared.join(copies(suspects, max_documents), "row_key", "left_anti")
         .select("host", F.explode("lines.line").alias("line"))
         .groupBy("host", "line")
-        .count()
-        .where(F.col("count") > max_documents)
-        .drop("count")
+        .agg(F.count("*").alias("uses"))
+        .where(F.col("uses") > max_documents)
     )
+    held = shared.select("row_key", "host", F.explode("lines").alias("l")).select("row_key", "host", "l.line", "l.words")
     removed = (
-        shared.select("row_key", "host", F.explode("lines").alias("l"))
-        .select("row_key", "host", "l.line", "l.words")
-        .join(boilerplate, ["host", "line"])
+        rows_with_keys(held, boilerplate, ["host", "line"])
         .groupBy("row_key")
         .agg(F.sum("words").alias("n_removed_words"), F.collect_list("line").alias("removed_lines"))
     )

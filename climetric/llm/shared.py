@@ -49,17 +49,22 @@ def without_keys(df: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
 
 
 # Keys with more rows than this, or than one in so many of all rows, count as frequent.
-FREQUENT_ROWS = 10_000
+FREQUENT_ROWS = 1_000
 FREQUENT_SHARE = 100_000
 
 
 def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
-    """The rows whose key, without nulls, stands in more than ``more_than`` rows.
+    """The rows whose key, without nulls, stands in more than ``more_than`` rows."""
+    return rows_with_keys(rows, rows.groupBy(*keys).agg(F.count("*").alias("uses")).where(F.col("uses") > more_than), keys)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, a table of keys with their ``uses``.
 
     Frequent keys are so few that they go to every task; only rows of the
     others are shuffled, so no task gets all rows of one key.
     """
-    uses = saved(rows.groupBy(*keys).agg(F.count("*").alias("uses")).where(F.col("uses") > more_than))
+    uses = saved(wanted)
     limit = max(FREQUENT_ROWS, (uses.agg(F.sum("uses")).first()[0] or 0) // FREQUENT_SHARE)
     frequent, others = F.broadcast(uses.where(F.col("uses") > limit).select(*keys)), uses.where(F.col("uses") <= limit).select(*keys)
     rare = rows.join(frequent, list(keys), "left_anti").join(others, list(keys), "left_semi")
