@@ -353,3 +353,21 @@ def delivery_revisions(typed_with_source: DataFrame) -> DataFrame:
         F.count_if(F.col("_prev").isNotNull()).alias("redelivered_keys"),
         F.count_if(F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_v"))).alias("changed_keys"),
     )
+
+
+def readings_outside_inventory(typed: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Observations from years that no inventory line of their station and element covers.
+
+    ``years_off`` is the distance to the nearest claimed year, NULL without any
+    claim.  The claims of a station and element become one row, so repeated or
+    overlapping lines add no rows and the observations are not shuffled.
+    """
+    valid = inventory.filter(
+        F.col("station_id").isNotNull() & F.col("element").isNotNull() & (F.col("first_year") <= F.col("last_year"))
+    )
+    claims = valid.groupBy("station_id", "element").agg(F.collect_set(F.struct("first_year", "last_year")).alias("_claims"))
+    year = year_of("obs_date")
+    off = F.transform("_claims", lambda c: F.greatest(c["first_year"] - year, year - c["last_year"], F.lit(0)))
+    joined = join_dimension(typed.filter(F.col("obs_date").isNotNull()), claims, ["station_id", "element"], "left")
+    measured = joined.select(*OBSERVATION_COLUMNS, F.array_min(off).cast("int").alias("years_off"))
+    return measured.filter(F.col("years_off").isNull() | (F.col("years_off") > 0))

@@ -209,3 +209,9 @@ def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per file year: keys delivered, keys already delivered by an earlier file, and how many changed."""
     return qa.delivery_revisions(Archive(spark, folder).typed_with_source)
+
+
+def readings_outside_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings from years in which, by the inventory, the station didn't measure that element."""
+    a = Archive(spark, folder)
+    return qa.readings_outside_inventory(a.typed, a.inventory)
