@@ -9,8 +9,10 @@ then finish the aggregate.  The join never sees raw observation rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climetric.functions.dates import year_of
@@ -419,3 +421,32 @@ def station_year_anomalies(typed: DataFrame, elements=CORE_ELEMENTS) -> DataFram
         "station_mean",
         (year_mean - F.col("station_mean")).alias("anomaly"),
     )
+
+
+# ---------------------------------------------------------------- station files
+
+FLAGS = ("measurement_flag", "quality_flag", "source_flag")
+
+
+def fits_station_line() -> Column:
+    """Whether a reading fits the fixed widths of a station line."""
+    widths = [F.length("station_id") == 11, F.length("element") == 4, F.length(F.col("value").cast("string")) <= 5]
+    widths += [F.length(F.coalesce(flag, F.lit(""))) <= 1 for flag in FLAGS]
+    return reduce(and_, widths)
+
+
+def station_lines_by_month(readings: DataFrame) -> DataFrame:
+    """Fixed-width lines, each a month of one station and element with 8 characters for every day from 1 to 31.
+
+    ``readings`` holds at most one per station, day and element, and all fit.
+    """
+    flags = [F.rpad(F.coalesce(flag, F.lit("")), 1, " ") for flag in FLAGS]
+    cell = F.concat(F.lpad(F.col("value").cast("string"), 5, " "), *flags)
+    keys = ("station_id", "year", "month", "element")
+    months = readings.withColumn("year", year_of("obs_date")).withColumn("month", F.month("obs_date")).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.day("obs_date"), cell))).alias("days")
+    )
+    absent = F.lit(str(MISSING_VALUE) + "   ")
+    days = F.transform(F.sequence(F.lit(1), F.lit(31)), lambda day: F.coalesce(F.try_element_at("days", day), absent))
+    head = (F.col("station_id"), F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month").cast("string"), 2, "0"), F.col("element"))
+    return months.select(*keys, F.concat(*head, F.array_join(days, "")).alias("line_text"))

@@ -101,17 +101,21 @@ PAIRING_METRICS = (
 
 
 def tmin_tmax_pairing_report(day_elements: DataFrame, stations: DataFrame) -> DataFrame:
-    """All pairing totals from one pass: station-days are rolled up per station first.
-
-    The per-station rollup is tiny, so the network lookup joins a few rows per
-    station instead of every station-day.
-    """
+    """All pairing totals from one pass: station-days are rolled up per station first."""
     unpaired = F.col("has_tmin") & ~F.col("has_tmax")
     per_station = day_elements.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("_days"),
         F.count_if(F.col("has_tmax")).alias("_with_tmax"),
         F.count_if(unpaired).alias("_unpaired"),
     )
+    return pairing_totals(per_station, stations)
+
+
+def pairing_totals(per_station: DataFrame, stations: DataFrame) -> DataFrame:
+    """Pairing totals from each station's days, days with TMAX and days with TMIN alone.
+
+    The network lookup joins one row per station instead of every station-day.
+    """
     flagged = stations.filter(
         F.col("gsn_flag").isNotNull() | F.col("hcn_crn_flag").isNotNull()
     ).select("station_id", F.lit(True).alias("_network"))
