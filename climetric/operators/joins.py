@@ -7,27 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped whole to every task.  A station
-# keyed table of a few million rows and a few hundred bytes a row stays well
-# under executor memory; anything larger takes the shuffle join path.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
+# Largest dimension that is shipped whole to every task, by the length of its
+# rows as JSON text.  What a task holds of them is at most a few times that.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def text_bytes(df: DataFrame) -> int:
+    """Length of all rows as JSON text, missing values included."""
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return df.agg(F.sum(F.octet_length(row).cast("long"))).first()[0] or 0
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only when it is small.
 
-    The dimension's row count is checked first (one cheap job over a small
-    table).  Under the bound the fact table is not shuffled at all; over it
-    Spark plans a shuffle join and adaptive execution splits skewed keys.
+    The dimension's size is measured first (one cheap job over a small table).
+    Under the bound the fact table is not shuffled at all; over it Spark plans
+    a shuffle join and adaptive execution splits skewed keys.
     """
-    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if dim.count() <= limit:
+    if text_bytes(dim) <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
 

@@ -377,6 +377,9 @@ def country_year_snow_days(typed: DataFrame, enriched: DataFrame) -> DataFrame:
 def network_coverage_by_year(typed: DataFrame, stations: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
     """Per network, year and core element: member stations that reported it.
 
+    A row counts as a report whatever its value, a missing one included: this
+    is about who delivers, not about what can be used.
+
     Observations are reduced to distinct (station, year, element) first;
     only those join the memberships (at most three rows per station).
     """

@@ -44,7 +44,13 @@ def test_broadcast_and_shuffle_paths_agree(spark, hot_archive, monkeypatch):
         )
 
     broadcast = run()
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     shuffled = run()
     assert broadcast == shuffled
     assert len(broadcast[1]) > 0
+
+
+def test_size_counts_long_values_and_missing_ones(spark):
+    rows = spark.createDataFrame([("a" * 1000, None, [1.5] * 100), (None, None, None)], "name string, code int, points array<double>")
+    assert 1000 + 8 * 3 + 100 * 3 < joins.text_bytes(rows) < 2000
+    assert joins.text_bytes(rows.limit(0)) == 0
