@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from climetric.llm import decontamination, pii, quality_rules, simhash, token_store
+from tests.plan_shape import broadcasts_expanded_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BENCHMARK_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -256,3 +257,9 @@ def test_a_text_of_very_many_addresses(spark):
     assert time.monotonic() - start < 60
     assert [row["n"] for row in found] == [100_000] * 2 and found[0]["last"]["end"] == len(", ".join(values))
     assert pii.find_personal_data(table).count() == 2
+
+
+def test_fingerprint_links_send_no_list_to_every_task(spark, scratch):
+    """The lists hold each fingerprint 28 times, which Spark's size estimate leaves out."""
+    spark.range(200).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{scratch}/prints")
+    assert not broadcasts_expanded_rows(simhash.fingerprint_links(spark.read.parquet(f"{scratch}/prints"), 2))
