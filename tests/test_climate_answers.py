@@ -131,3 +131,9 @@ def test_readings_too_wide_for_a_line(spark):
     readings = spark.createDataFrame(rows, "station_id string, element string, value int, measurement_flag string")
     flags = readings.selectExpr("*", "'' AS quality_flag", "CAST(NULL AS STRING) AS source_flag")
     assert [r[0] for r in flags.select(observations.fits_station_line()).collect()] == [True, True, False, False, False, False]
+
+
+def test_station_files_take_little_room(spark, data_dir, scratch):
+    lines = exports.monthly_station_files(spark, f"{data_dir}/odd", out_dir=scratch).count()
+    sizes = spark.read.format("binaryFile").load(f"{scratch}/station_files").select("length").collect()
+    assert 0 < sum(row["length"] for row in sizes) < 270 * lines / 3
