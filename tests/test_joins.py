@@ -54,3 +54,20 @@ def test_size_counts_long_values_and_missing_ones(spark):
     rows = spark.createDataFrame([("a" * 1000, None, [1.5] * 100), (None, None, None)], "name string, code int, points array<double>")
     assert 1000 + 8 * 3 + 100 * 3 < joins.text_bytes(rows) < 2000
     assert joins.text_bytes(rows.limit(0)) == 0
+
+
+def test_a_larger_table_is_dealt_to_more_tasks(spark, hot_archive, monkeypatch):
+    typed, _ = hot_archive
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    assert joins.dealt(typed, "station_id").rdd.getNumPartitions() == 60
+    assert joins.dealt(typed.limit(10), "station_id", counted=typed).rdd.getNumPartitions() == 60
+
+
+def test_versions_move_once_and_unsorted(spark, hot_archive):
+    typed, _ = hot_archive
+    rows = typed.selectExpr("*", "concat(year(obs_date), '.csv.gz') AS source_file")
+    for found, moves in ((qa.latest_per_key(rows), 1),):
+        lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+        assert len(exchanges) == moves
+        assert not any("Sort" in line or "Aggregate" in line for line in lines[exchanges[-1] :])
