@@ -66,7 +66,7 @@ def test_a_larger_table_is_dealt_to_more_tasks(spark, hot_archive, monkeypatch):
 def test_versions_move_once_and_unsorted(spark, hot_archive):
     typed, _ = hot_archive
     rows = typed.selectExpr("*", "concat(year(obs_date), '.csv.gz') AS source_file")
-    for found, moves in ((qa.latest_per_key(rows), 1),):
+    for found, moves in ((qa.latest_per_key(rows), 1), (qa.delivery_revisions(rows), 2)):
         lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
         exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
         assert len(exchanges) == moves
