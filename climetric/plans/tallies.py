@@ -36,10 +36,11 @@ def station_day_calendars(spark: SparkSession, folder: str, out_dir: str | None
     """Each station's days per year and core element as a compact calendar, saved by year.
 
     ``operators.tallies`` has completeness, unpaired days and snow days from it.
+    Adaptive execution deals a large year to several tasks.
     """
     path = f"{out_dir or shared_output_root(spark)}/station_day_calendars"
     calendars = ta.station_day_calendars(ta.month_tallies(Archive(spark, folder).typed_with_source))
-    write_parquet(calendars.repartition("year", "element"), path, partition_by=("year",))
+    write_parquet(calendars.hint("rebalance", "year"), path, partition_by=("year",))
     return spark.read.parquet(path).select(*calendars.columns)
 
 
