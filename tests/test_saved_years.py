@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from climetric.plans import tallies
+from climetric.plans import climate, tallies
 from climetric.schema import RAW_OBSERVATION_SCHEMA
 
 NOT_COALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -36,6 +36,13 @@ def save_readings(spark, folder, stations, years):
     rows.select(*[F.col(name).cast(kind) for name, kind in types.items()]).write.parquet(f"{folder}/observations.parquet")
 
 
+def test_station_days_of_a_year_lie_in_one_file(spark, scratch):
+    save_readings(spark, scratch, stations=101, years=3)
+    with settings(spark, NOT_COALESCED):
+        days = climate.station_day_table(spark, scratch, f"{scratch}/out")
+    assert days.count() == 303 and len(days.inputFiles()) == 3
+
+
 def test_calendars_of_a_large_year_are_written_by_several_tasks(spark, scratch):
     save_readings(spark, scratch, stations=20_000, years=1)
     with settings(spark, NOT_COALESCED | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
